@@ -48,3 +48,34 @@ def assert_same_rows(spark_rows, other_rows, digits: int = 6):
             f"results differ: {sum(a.values())} vs {sum(b.values())} rows\n"
             f"only in query: {only_a}\nonly in reference: {only_b}"
         )
+
+
+def _close(a, b, tol: float) -> bool:
+    a, b = _norm(a, 12), _norm(b, 12)
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        try:
+            return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)), abs(float(b)))
+        except (TypeError, ValueError):
+            return False
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_keyed_close(got: list[dict], want: list[dict], key, tol: float = 1e-9):
+    """Rows match one to one by key, and every column of `want` agrees within a relative tol."""
+    key = [key] if isinstance(key, str) else list(key)
+    g = {tuple(_norm(r[k], 12) for k in key): r for r in got}
+    w = {tuple(_norm(r[k], 12) for k in key): r for r in want}
+    assert len(g) == len(got), "query returned a key twice"
+    missing, extra = set(w) - set(g), set(g) - set(w)
+    assert not missing and not extra, f"keys differ: missing {list(missing)[:5]} extra {list(extra)[:5]}"
+    bad = []
+    for k, wr in w.items():
+        gr = g[k]
+        for c, v in wr.items():
+            if not _close(gr[c], v, tol):
+                bad.append((k, c, gr[c], v))
+    assert not bad, f"{len(bad)} values differ, e.g. {bad[:5]}"
