@@ -1,11 +1,9 @@
 """Exact and approximate quantiles of many columns at once, without gathering a column anywhere.
 
-Columns are unpivoted to (group..., value) rows. The exact median selects the middle ranks by
-narrowing a value bracket: an approximate quantile sketch brackets the target ranks, one
-aggregate counts the rows below and inside the bracket, and only the distinct values inside it are
-ranked. Each pass is a distributed aggregate with map-side combine; the driver only sees one small
-row per group. The bracket is narrowed again until it holds few enough rows, so a single rank
-window never sees more than `BRACKET_ROW_LIMIT` rows whatever the input size.
+Columns are unpivoted to (group..., value) rows and every statistic is a grouped aggregate with
+map-side combine, so only small per-group results ever leave the executors. The exact median
+uses Spark's exact percentile when each group has few distinct values, and otherwise selects the
+middle ranks by narrowing a value range through bucket counts (see `exact_medians`).
 """
 
 from __future__ import annotations
@@ -15,11 +13,16 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative rank error of the sketch used to bracket the target ranks.
+
+# Relative rank error of the approximate quantile sketches.
 SKETCH_ACCURACY = 10_000
-# Most rows a bracket may hold before it is narrowed again instead of ranked.
+# Groups with at most this many distinct values use Spark's exact median directly.
+SMALL_DISTINCT = 100_000
+# Equal-width buckets per narrowing pass, and the most rows a kept range may hold before its
+# distinct values are ranked instead of narrowed again.
+BUCKETS = 4096
 BRACKET_ROW_LIMIT = 2_000_000
-MAX_PASSES = 6
+MAX_PASSES = 12
 
 
 def unpivot(df: DataFrame, columns, keep=(), name: str = "feature", value: str = "value") -> DataFrame:
@@ -37,82 +40,104 @@ def _bounds_frame(spark, group_cols, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def exact_medians(long_df: DataFrame, group_cols, value: str = "value") -> DataFrame:
+def exact_medians(long_df: DataFrame, group_cols, value: str = "value",
+                  small_distinct: int = SMALL_DISTINCT) -> DataFrame:
     """Exact median per group: the middle value, or the mean of the two middle values.
 
     Returns (group..., n, median); a group appears only when it has at least one value.
+
+    A first aggregate counts each group's values and estimates its distinct values. When every
+    group has few distinct values (bounded indices, whole-number readings), Spark's exact
+    `median` is used: its buffer is a count per distinct value, so it stays small. Otherwise the
+    middle ranks are selected exactly by narrowing a value range: values are counted in
+    equal-width buckets, the bucket holding the middle ranks is kept, and once the kept range
+    holds few enough rows their distinct values are ranked. Every pass is a map-side-combined
+    aggregate whose output is bounded by the bucket count, so no task ever holds a whole group.
     """
     spark = long_df.sparkSession
     gnames = list(group_cols)
+    v = F.col(value)
+    first = long_df.groupBy(*gnames).agg(
+        F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"),
+        F.approx_count_distinct(v, 0.05).alias("d"),
+    ).collect()
+    if not first:
+        return _medians_frame(spark, gnames, dict(long_df.dtypes), [])
+    if max(r["d"] for r in first) <= small_distinct:
+        return long_df.groupBy(*gnames).agg(F.count(v).alias("n"), F.median(v).alias("median"))
+    return _select_middle(long_df, gnames, value, first)
+
+
+def _select_middle(long_df: DataFrame, gnames, value: str, first) -> DataFrame:
+    spark = long_df.sparkSession
     gtypes = dict(long_df.dtypes)
-    gschema = [(g, gtypes[g]) for g in gnames]
+    gschema = ", ".join(f"`{g}` {gtypes[g]}" for g in gnames)
     v = F.col(value)
-    eps = 3.0 / SKETCH_ACCURACY
 
     def key_of(row):
         return tuple(row[g] for g in gnames)
 
-    def in_bracket(brackets):
-        bounds = _bounds_frame(spark, gschema, [(*k, s["lo"], s["hi"]) for k, s in brackets.items()])
-        return long_df.join(F.broadcast(bounds), gnames, "inner")
-
-    pending = {}
-    for r in long_df.groupBy(*gnames).agg(
-        F.count(v).alias("n"),
-        F.percentile_approx(v, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], SKETCH_ACCURACY).alias("q"),
-    ).collect():
+    state = {}
+    for r in first:
         n = r["n"]
-        pending[key_of(r)] = {"n": n, "r1": (n + 1) // 2, "r2": n // 2 + 1, "lo": r["q"][0], "hi": r["q"][1]}
-    final = {}
-    for attempt in range(MAX_PASSES):
+        state[key_of(r)] = {"n": n, "r1": (n + 1) // 2, "r2": n // 2 + 1, "lo": r["lo"], "hi": r["hi"],
+                            "below": 0, "rows": n}
+
+    def in_range(groups):
+        bounds = spark.createDataFrame(
+            [(*k, s["lo"], s["hi"], s["below"], s["r1"], s["r2"], s["n"]) for k, s in groups.items()],
+            gschema + ", lo double, hi double, below bigint, r1 bigint, r2 bigint, n bigint",
+        )
+        # One row per group: a bounded lookup, safe to broadcast.
+        return long_df.join(F.broadcast(bounds), gnames, "inner").where((v >= F.col("lo")) & (v <= F.col("hi")))
+
+    pending = dict(state)
+    results = []
+    for _ in range(MAX_PASSES):
         if not pending:
             break
-        counts = {
-            key_of(r): r
-            for r in in_bracket(pending).groupBy(*gnames).agg(
-                F.count(F.when(v < F.col("lo"), True)).alias("below"),
-                F.count(F.when((v >= F.col("lo")) & (v <= F.col("hi")), True)).alias("inside"),
-            ).collect()
-        }
-        retry, narrow = {}, {}
-        for key, s in pending.items():
-            r = counts.get(key)
-            below, inside = (r["below"], r["inside"]) if r is not None else (0, 0)
-            if not (below < s["r1"] and below + inside >= s["r2"]):
-                # The sketch missed the middle ranks: use the whole value range instead.
-                retry[key] = dict(s, lo=-math.inf, hi=math.inf)
-            elif inside <= BRACKET_ROW_LIMIT or attempt == MAX_PASSES - 1:
-                final[key] = dict(s, below=below)
-            else:
-                narrow[key] = dict(s, below=below, inside=inside)
-        if narrow:
-            grid = [i / 1000.0 for i in range(1001)]
-            inner = in_bracket(narrow).where((v >= F.col("lo")) & (v <= F.col("hi")))
-            for r in inner.groupBy(*gnames).agg(F.percentile_approx(v, grid, SKETCH_ACCURACY).alias("q")).collect():
-                s = narrow[key_of(r)]
-                q, m = r["q"], s["inside"]
-                p1 = (s["r1"] - s["below"]) / m
-                p2 = (s["r2"] - s["below"]) / m
-                s["lo"] = q[max(0, int(math.floor((p1 - eps) * 1000)) - 1)]
-                s["hi"] = q[min(1000, int(math.ceil((p2 + eps) * 1000)) + 1)]
-        pending = {**retry, **narrow}
+        ready = {k: s for k, s in pending.items() if s["rows"] <= BRACKET_ROW_LIMIT or s["lo"] == s["hi"]}
+        wide = {k: s for k, s in pending.items() if k not in ready}
+        if ready:
+            hist = in_range(ready).groupBy(*gnames, "below", "r1", "r2", "n", v.alias("_v")).agg(
+                F.count(F.lit(1)).alias("cnt")
+            )
+            results.append(_rank_middle(hist, gnames))
+        if not wide:
+            pending = {}
+            break
+        width = (F.col("hi") - F.col("lo")) / F.lit(float(BUCKETS))
+        bucket = F.least(F.floor((v - F.col("lo")) / width), F.lit(BUCKETS - 1)).cast("int")
+        counts = in_range(wide).groupBy(*gnames, "below", "r1", "r2", bucket.alias("b")).agg(
+            F.count(F.lit(1)).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax")
+        )
+        w = Window.partitionBy(*gnames).orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cum = counts.withColumn("upto", F.col("below") + F.sum("cnt").over(w))
+        cum = cum.withColumn("start", F.col("upto") - F.col("cnt") + 1)
+        keep = cum.where((F.col("upto") >= F.col("r1")) & (F.col("start") <= F.col("r2")))
+        nxt = {}
+        for r in keep.groupBy(*gnames).agg(
+            F.min("start").alias("start"), F.max("upto").alias("upto"),
+            F.min("bmin").alias("lo"), F.max("bmax").alias("hi"),
+        ).collect():
+            s = dict(wide[key_of(r)])
+            s.update(lo=r["lo"], hi=r["hi"], below=r["start"] - 1, rows=r["upto"] - r["start"] + 1)
+            nxt[key_of(r)] = s
+        pending = nxt
     if pending:
         raise RuntimeError(f"exact median did not converge for {sorted(pending)}")
-    if not final:
-        return _medians_frame(spark, gnames, gtypes, [])
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out
 
-    ranks = spark.createDataFrame(
-        [(*k, s["lo"], s["hi"], s["below"], s["r1"], s["r2"], s["n"]) for k, s in final.items()],
-        ", ".join([f"`{g}` {t}" for g, t in gschema]
-                  + ["lo double", "hi double", "below bigint", "r1 bigint", "r2 bigint", "n bigint"]),
-    )
-    hist = (
-        long_df.join(F.broadcast(ranks), gnames, "inner")
-        .where((v >= F.col("lo")) & (v <= F.col("hi")))
-        .groupBy(*gnames, "below", "r1", "r2", "n", value)
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    w = Window.partitionBy(*gnames).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+def _rank_middle(hist: DataFrame, gnames) -> DataFrame:
+    """Values at ranks r1 and r2 from a histogram of the values in a group's kept range.
+
+    `below` counts the group's values under that range.
+    """
+    w = Window.partitionBy(*gnames).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = hist.withColumn("upto", F.col("below") + F.sum("cnt").over(w)).withColumn(
         "from_rank", F.col("upto") - F.col("cnt") + 1
     )
@@ -120,7 +145,7 @@ def exact_medians(long_df: DataFrame, group_cols, value: str = "value") -> DataF
     hit2 = (F.col("from_rank") <= F.col("r2")) & (F.col("upto") >= F.col("r2"))
     return ranked.groupBy(*gnames).agg(
         F.first("n").alias("n"),
-        ((F.max(F.when(hit1, v)) + F.max(F.when(hit2, v))) / 2.0).alias("median"),
+        ((F.max(F.when(hit1, F.col("_v"))) + F.max(F.when(hit2, F.col("_v")))) / 2.0).alias("median"),
     )
 
 

@@ -13,6 +13,7 @@ from aqpanel.operators.impute import impute_splits
 from aqpanel.operators.order import series_window
 from aqpanel.operators.scale import normalize_splits, scaler_transform
 from aqpanel.operators.split import temporal_split
+from aqpanel.runtime import reuse
 from aqpanel.sources.readings import coerce_measures
 
 
@@ -46,7 +47,8 @@ def feature_table(panel: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG):
     Returns (table, populated measures). Features come before the split: the first rows of a
     split look back into the previous one, exactly as a model will see them.
     """
-    coerced = coerce_measures(panel, cfg.measures)
+    # Kept for the features: the count of populated measures is the job that loads the panel once.
+    coerced = reuse(coerce_measures(panel, cfg.measures))
     populated = populated_measures(coerced, cfg.measures)
     return add_features(coerced, cfg, populated), populated
 

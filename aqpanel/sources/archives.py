@@ -78,7 +78,12 @@ def is_csv_member() -> F.Column:
 
 def _lines(content: F.Column) -> F.Column:
     """Lines of a text with LF or CR LF ends, the line end removed."""
-    return F.transform(F.split(content, "\n"), lambda x: F.regexp_replace(x, "\r$", ""))
+    return F.split(content, "\r?\n")
+
+
+def _data_lines(lines: F.Column) -> F.Column:
+    """Lines after the header that are not empty."""
+    return F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1))), lambda x: x != "")
 
 
 def member_layout(members: DataFrame) -> DataFrame:
@@ -86,14 +91,15 @@ def member_layout(members: DataFrame) -> DataFrame:
 
     The header is the first line split on commas; data lines are the later non-empty lines.
     """
-    lines = _lines(F.col("content"))
     csv = is_csv_member()
-    return members.select(
+    per_member = members.select(
         "archive_id", "archive_name", "member_name", "base_name", "size_bytes",
-        csv.alias("is_csv"),
-        F.when(csv, F.split(F.element_at(lines, 1), ",")).alias("header"),
-        F.when(csv, F.size(F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1))),
-                                    lambda x: x != "")).cast("bigint")).alias("data_lines"),
+        csv.alias("is_csv"), _lines(F.col("content")).alias("_lines"),
+    )
+    return per_member.select(
+        "archive_id", "archive_name", "member_name", "base_name", "size_bytes", "is_csv",
+        F.when(F.col("is_csv"), F.split(F.element_at("_lines", 1), ",")).alias("header"),
+        F.when(F.col("is_csv"), F.size(_data_lines(F.col("_lines"))).cast("bigint")).alias("data_lines"),
     )
 
 
@@ -104,22 +110,25 @@ def member_rows(members: DataFrame) -> DataFrame:
     column line up; a column a member lacks is NULL. `line_no` is the 1-based position of the
     line among the member's non-empty data lines, and `file_name` is the member's base name.
     """
-    lines = _lines(F.col("content"))
-    data = F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1))), lambda x: x != "")
-    # Header and data lines are computed once per member, before the explode, so the member text
-    # is split once and not again for every line.
-    per_member = members.where(is_csv_member()).select(
-        F.col("base_name").alias("file_name"),
-        "archive_id",
-        F.split(F.element_at(lines, 1), ",").alias("_header"),
-        data.alias("_data"),
+    names = ("Date",) + MEASURES
+    # Lines, and the position of each wanted column in the header, are found once per member;
+    # each data line is split once.
+    lines = members.where(is_csv_member()).select(
+        F.col("base_name").alias("file_name"), "archive_id", _lines(F.col("content")).alias("_lines")
+    )
+    header = F.split(F.element_at("_lines", 1), ",")
+    per_member = lines.select(
+        "file_name", "archive_id",
+        *[F.array_position(header, n).cast("int").alias(f"_i{k}") for k, n in enumerate(names)],
+        _data_lines(F.col("_lines")).alias("_data"),
     )
-    exploded = per_member.select(
-        "file_name", "archive_id", "_header", F.posexplode("_data").alias("_pos", "_line")
+    idx = [f"_i{k}" for k in range(len(names))]
+    exploded = per_member.select("file_name", "archive_id", *idx, F.posexplode("_data").alias("_pos", "_line"))
+    split_lines = exploded.select(
+        "file_name", "archive_id", *idx, "_pos", F.split(F.col("_line"), ",").alias("_f")
     )
-    fields = F.split(F.col("_line"), ",")
     out = [F.col("file_name"), (F.col("_pos") + 1).cast("int").alias("line_no"), F.col("archive_id")]
-    for name in ("Date",) + MEASURES:
-        idx = F.array_position(F.col("_header"), name).cast("int")
-        out.append(F.when(idx > 0, F.try_element_at(fields, idx)).alias(name))
-    return exploded.select(*out)
+    for k, n in enumerate(names):
+        i = F.col(f"_i{k}")
+        out.append(F.when(i > 0, F.try_element_at(F.col("_f"), i)).alias(n))
+    return split_lines.select(*out)

@@ -35,14 +35,16 @@ def union_by_name(*tables: DataFrame) -> DataFrame:
 def delivered_rows(readings_raw: DataFrame, archives: DataFrame | None = None) -> DataFrame:
     """Every data line delivered, once per (file_name, line_no), values as text.
 
-    Re-delivered files repeat their lines exactly, so copies are dropped by key. The
-    de-duplication aggregates partially before its shuffle: a file delivered many times costs
-    one row per task before the exchange, whatever share of the table its copies make up.
+    Rows with the same (file_name, line_no) are copies of one line (a re-delivered file repeats
+    its lines exactly), so dropping exact duplicates leaves one row per key. Grouping on all
+    columns is a hash aggregate that combines copies before its shuffle: a file delivered many
+    times costs one row per task before the exchange, whatever share of the table its copies
+    make up.
     """
     parts = [csv_rows(readings_raw)]
     if archives is not None:
         parts.append(member_rows(archive_scan(archives)).drop("archive_id"))
-    return union_by_name(*parts).dropDuplicates(["file_name", "line_no"])
+    return union_by_name(*parts).distinct()
 
 
 def attach_metadata(rows: DataFrame, listing: DataFrame) -> DataFrame:

@@ -196,6 +196,30 @@ def test_exact_median_matches_sorting_on_many_values(spark):
         assert got[g] == want
 
 
+@pytest.mark.parametrize("limit", [50, 100_000_000])
+def test_exact_median_by_narrowing_ranges(spark, monkeypatch, limit):
+    import random
+
+    from aqpanel.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "BRACKET_ROW_LIMIT", limit)
+    rnd = random.Random(11)
+    groups = {
+        "cont": [rnd.gauss(0, 1) for _ in range(3001)],
+        "skew": [rnd.expovariate(1.0) ** 4 for _ in range(2000)] + [1e12],
+        "ties": [float(rnd.randint(0, 3)) for _ in range(2500)],
+        "one": [4.5],
+        "two": [1.0, 2.0],
+    }
+    rows = [(g, v) for g, vs in groups.items() for v in vs]
+    df = spark.createDataFrame(rows, "g string, value double")
+    got = {r["g"]: (r["n"], r["median"]) for r in exact_medians(df, ["g"], small_distinct=0).collect()}
+    for g, vs in groups.items():
+        s = sorted(vs)
+        n = len(s)
+        assert got[g] == (n, (s[(n - 1) // 2] + s[n // 2]) / 2), g
+
+
 def test_train_median_counts_filled_values(spark):
     df = _impute_case(spark)
     from aqpanel.operators.impute import fill_both_ways
