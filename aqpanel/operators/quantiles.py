@@ -2,8 +2,7 @@
 
 Columns are unpivoted to (group..., value) rows and every statistic is a grouped aggregate with
 map-side combine, so only small per-group results ever leave the executors. The exact median
-uses Spark's exact percentile when each group has few distinct values, and otherwise selects the
-middle ranks by narrowing a value range through bucket counts (see `exact_medians`).
+selects the middle ranks by narrowing a value range through bucket counts (see `exact_medians`).
 """
 
 from __future__ import annotations
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 
 # Relative rank error of the approximate quantile sketches.
 SKETCH_ACCURACY = 10_000
-# Groups with at most this many distinct values use Spark's exact median directly.
-SMALL_DISTINCT = 100_000
 # Equal-width buckets per narrowing pass, and the most rows a kept range may hold before its
 # distinct values are ranked instead of narrowed again.
 BUCKETS = 4096
@@ -40,35 +37,32 @@ def _bounds_frame(spark, group_cols, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def exact_medians(long_df: DataFrame, group_cols, value: str = "value",
-                  small_distinct: int = SMALL_DISTINCT) -> DataFrame:
+def exact_medians(long_df: DataFrame, group_cols, value: str = "value", weight: str | None = None) -> DataFrame:
     """Exact median per group: the middle value, or the mean of the two middle values.
 
     Returns (group..., n, median); a group appears only when it has at least one value.
 
-    A first aggregate counts each group's values and estimates its distinct values. When every
-    group has few distinct values (bounded indices, whole-number readings), Spark's exact
-    `median` is used: its buffer is a count per distinct value, so it stays small. Otherwise the
-    middle ranks are selected exactly by narrowing a value range: values are counted in
-    equal-width buckets, the bucket holding the middle ranks is kept, and once the kept range
-    holds few enough rows their distinct values are ranked. Every pass is a map-side-combined
-    aggregate whose output is bounded by the bucket count, so no task ever holds a whole group.
+    The middle ranks are selected exactly by narrowing a value range. One aggregate finds each
+    group's count and value range; the next counts values in equal-width buckets of that range
+    and keeps the bucket(s) holding the middle ranks, with the number of values below them.
+    Once the kept range holds few enough rows (for whole-number readings, usually a single
+    distinct value after one bucket pass), its distinct values are counted and ranked. Every
+    pass is a hash aggregate with map-side combine whose output is bounded by the bucket count,
+    so no task ever holds a whole group, whatever its size or number of distinct values.
+
+    With `weight`, each row stands for that many copies of its value (a histogram row).
     """
-    spark = long_df.sparkSession
-    gnames = list(group_cols)
     v = F.col(value)
-    first = long_df.groupBy(*gnames).agg(
-        F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"),
-        F.approx_count_distinct(v, 0.05).alias("d"),
+    wt = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    first = long_df.where(v.isNotNull()).groupBy(*group_cols).agg(
+        F.sum(wt).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")
     ).collect()
     if not first:
-        return _medians_frame(spark, gnames, dict(long_df.dtypes), [])
-    if max(r["d"] for r in first) <= small_distinct:
-        return long_df.groupBy(*gnames).agg(F.count(v).alias("n"), F.median(v).alias("median"))
-    return _select_middle(long_df, gnames, value, first)
+        return _medians_frame(long_df.sparkSession, list(group_cols), dict(long_df.dtypes), [])
+    return _select_middle(long_df.where(v.isNotNull()), list(group_cols), value, first, wt)
 
 
-def _select_middle(long_df: DataFrame, gnames, value: str, first) -> DataFrame:
+def _select_middle(long_df: DataFrame, gnames, value: str, first, weight: F.Column) -> DataFrame:
     spark = long_df.sparkSession
     gtypes = dict(long_df.dtypes)
     gschema = ", ".join(f"`{g}` {gtypes[g]}" for g in gnames)
@@ -100,7 +94,7 @@ def _select_middle(long_df: DataFrame, gnames, value: str, first) -> DataFrame:
         wide = {k: s for k, s in pending.items() if k not in ready}
         if ready:
             hist = in_range(ready).groupBy(*gnames, "below", "r1", "r2", "n", v.alias("_v")).agg(
-                F.count(F.lit(1)).alias("cnt")
+                F.sum(weight).alias("cnt")
             )
             results.append(_rank_middle(hist, gnames))
         if not wide:
@@ -109,7 +103,7 @@ def _select_middle(long_df: DataFrame, gnames, value: str, first) -> DataFrame:
         width = (F.col("hi") - F.col("lo")) / F.lit(float(BUCKETS))
         bucket = F.least(F.floor((v - F.col("lo")) / width), F.lit(BUCKETS - 1)).cast("int")
         counts = in_range(wide).groupBy(*gnames, "below", "r1", "r2", bucket.alias("b")).agg(
-            F.count(F.lit(1)).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax")
+            F.sum(weight).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax")
         )
         w = Window.partitionBy(*gnames).orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         cum = counts.withColumn("upto", F.col("below") + F.sum("cnt").over(w))
