@@ -62,29 +62,20 @@ def load_panel(manifests: DataFrame, readings_raw: DataFrame, archives: DataFram
     Columns: file_name, line_no, Date (date; NULL when blank or invalid), the six measures as
     text, region and station_id. Measures are not coerced yet; see `coerce_measures`.
 
-    Rows are hash-partitioned by station before copies are dropped. The station is a function
-    of the file name, so every copy of a line lands in the same partition; the de-duplication,
-    the broadcast join with the listing and every later per-station window then share this one
-    exchange instead of shuffling the panel again.
+    Copies are dropped before the panel is partitioned by station: the de-duplication combines
+    copies inside each map task before its exchange, so a file delivered many times never
+    sends all of its copies to one task. Per-station windows then shuffle the de-duplicated
+    rows once more, by station.
     """
     listing = latest_listing(listed_entries(manifests))
-    parts = [csv_rows(readings_raw)]
-    if archives is not None:
-        parts.append(member_rows(archive_scan(archives)).drop("archive_id"))
-    rows = (
-        union_by_name(*parts)
-        .withColumn("station_id", series_id_from_name("file_name"))
-        .repartition("station_id")
-        .distinct()
-    )
-    tagged = attach_metadata(rows, listing)
-    return tagged.select(
+    rows = attach_metadata(delivered_rows(readings_raw, archives), listing)
+    return rows.select(
         "file_name",
         "line_no",
         parse_dayfirst("Date").alias("Date"),
         *MEASURES,
         "region",
-        "station_id",
+        series_id_from_name("file_name").alias("station_id"),
     )
 
 

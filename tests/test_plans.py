@@ -32,10 +32,12 @@ def _filled(spark, tables):
     return fill_both_ways(split, feature_select(split.columns))
 
 
-def test_panel_and_all_windows_share_one_exchange(spark, data_dir):
+def test_all_windows_share_one_station_exchange(spark, data_dir):
     tree = _tree(_plan(_filled(spark, f"{data_dir}/sf0.001")))
-    # The only exchanges are the station exchange and the small listing aggregate.
-    assert tree.count("Exchange") - tree.count("BroadcastExchange") == 2
+    # Exchanges: copies combined then de-duplicated, the small listing aggregate, and one
+    # station exchange that every window reuses.
+    assert tree.count("Exchange") - tree.count("BroadcastExchange") == 3
+    assert tree.count("HashAggregate") >= 2
     assert tree.count("Window") == 3
     plan = _plan(_filled(spark, f"{data_dir}/sf0.001"))
     assert re.search(r"hashpartitioning\(station_id#\d+", plan)
