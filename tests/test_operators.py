@@ -233,3 +233,11 @@ def test_unpivot_drops_nulls(spark):
     df = spark.createDataFrame([(1.0, None), (None, 2.0)], "a double, b double")
     got = sorted((r["feature"], r["value"]) for r in unpivot(df, ["a", "b"]).collect())
     assert got == [("a", 1.0), ("b", 2.0)]
+
+
+def test_weighted_exact_median(spark):
+    # Histogram rows: value 1 twice, 2 once, 10 three times -> 1,1,2,10,10,10 -> (2+10)/2
+    df = spark.createDataFrame([("a", 1.0, 2), ("a", 2.0, 1), ("a", 10.0, 3), ("b", 5.0, 4)],
+                               "g string, value double, cnt bigint")
+    got = {r["g"]: (r["n"], r["median"]) for r in exact_medians(df, ["g"], weight="cnt").collect()}
+    assert got == {"a": (6, 6.0), "b": (4, 5.0)}

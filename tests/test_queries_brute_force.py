@@ -381,3 +381,49 @@ def test_linear_baseline_reaches_least_squares(spark, tables):
     b = np.array([coef["intercept"]] + [coef[c] for c in feats])
     rmse = math.sqrt(np.mean((X @ b - y) ** 2))
     assert rmse <= best_rmse * (1 + 1e-6)
+
+
+def test_apply_saved_params(spark, tables):
+    saved = pd.read_parquet(f"{tables}/saved_params.parquet")
+    params = {r["feature"]: r for r in saved.to_dict("records")}
+    s = brute.split(_features(tables))
+    feats = brute.feature_names(s)
+    med = {f: (params[f]["median"] if f in params and not pd.isna(params[f]["median"]) else None) for f in feats}
+    imp, _ = brute.impute(s, feats, med)
+    for f in feats:
+        if f in params:
+            imp[f] = (imp[f] - params[f]["mean"]) / params[f]["scale"]
+        else:
+            imp[f] = np.nan
+    got = _spark(catalog.apply_saved_params(spark, tables))
+    assert_keyed_close(got, _rows(imp, ["file_name", "line_no", "split", *feats]), ["file_name", "line_no"], tol=1e-9)
+
+
+def test_refresh_over_real_deliveries(spark, tables, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from aqpanel.plans.prepare import apply_saved_params
+    from aqpanel.sinks.csv_output import read_partitioned_csv, refresh_changed_partitions, write_partitioned_csv
+    from aqpanel.sources.readings import load_panel
+    from aqpanel.tables import read_table
+
+    m, r, a, saved = (read_table(spark, tables, n) for n in ("manifests", "readings_raw", "archives", "saved_params"))
+    old = apply_saved_params(load_panel(m.where(F.col("delivered_at") < F.lit(catalog.REFRESH_AS_OF)), r, a), saved)
+    new = apply_saved_params(load_panel(m, r, a), saved)
+    path = f"{scratch_dir}/out"
+    write_partitioned_csv(old, path)
+    changed = {(x["split"], x["station_id"]): x["n_rows"] for x in refresh_changed_partitions(new, path).collect()}
+    back = read_partitioned_csv(spark, path, new.schema)
+    old_p, new_p = old.toPandas(), new.toPandas()
+
+    def parts(df):
+        out = {}
+        for key, g in df.groupby(["split", "station_id"]):
+            out[key] = sorted(tuple(None if pd.isna(v) else (round(v, 9) if isinstance(v, float) else v) for v in row)
+                              for row in g.itertuples(index=False))
+        return out
+
+    po, pn = parts(old_p), parts(new_p)
+    want = {k: len(v) for k, v in pn.items() if po.get(k) != v}
+    assert changed == want
+    assert parts(back.toPandas()) == pn

@@ -29,14 +29,17 @@ D = dt.date
 
 
 def _rows(spark):
-    # Prepared rows made up for the test: a station id with a space, a tiny double, NULLs.
+    # Prepared rows made up for the test: a station id with a space, a tiny double, NULLs,
+    # an empty text and text with edge spaces.
     data = [
-        (D(2025, 1, 2), 1e-16, "S 1", "train", "f1", 2),
-        (D(2025, 1, 1), -0.5, "S 1", "train", "f1", 1),
-        (D(2025, 5, 1), None, "S 1", "validation", "f1", 3),
-        (D(2025, 8, 1), 3.25, "S2", "test", "f2", 1),
+        (D(2025, 1, 2), 1e-16, "S 1", "train", " f1 ", 2, ""),
+        (D(2025, 1, 1), -0.5, "S 1", "train", "f1", 1, None),
+        (D(2025, 5, 1), None, "S 1", "validation", "f1", 3, "North "),
+        (D(2025, 8, 1), 3.25, "S2", "test", "f2", 1, "a,b"),
     ]
-    return spark.createDataFrame(data, "Date date, x double, station_id string, split string, file_name string, line_no int")
+    return spark.createDataFrame(
+        data, "Date date, x double, station_id string, split string, file_name string, line_no int, region string"
+    )
 
 
 def test_csv_round_trip_and_partition_replacement(spark, scratch_dir):
@@ -77,8 +80,8 @@ def test_refresh_rewrites_only_changed_partitions(spark, scratch_dir):
             if f.endswith(".csv"):
                 before[os.path.join(root, f)] = os.path.getmtime(os.path.join(root, f))
     new = old.where("split <> 'validation'").unionByName(
-        spark.createDataFrame([(D(2025, 5, 2), 1.0, "S 1", "validation", "f3", 1), (D(2025, 9, 1), 2.0, "S3", "test", "f4", 1)],
-                              old.schema)
+        spark.createDataFrame([(D(2025, 5, 2), 1.0, "S 1", "validation", "f3", 1, "n"),
+                               (D(2025, 9, 1), 2.0, "S3", "test", "f4", 1, None)], old.schema)
     ).unionByName(old.where("split = 'validation'"))
     changed = {(r["split"], r["station_id"]): r["n_rows"] for r in refresh_changed_partitions(new, path).collect()}
     assert changed == {("validation", "S 1"): 2, ("test", "S3"): 1}
