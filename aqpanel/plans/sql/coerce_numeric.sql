@@ -5,6 +5,6 @@ WITH texts AS (
     WHERE v IS NOT NULL
 )
 SELECT value_text,
-       CASE WHEN regexp_full_match(trim(value_text), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+       CASE WHEN regexp_full_match(trim(value_text), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
             THEN TRY_CAST(trim(value_text) AS DOUBLE) END AS value
 FROM texts

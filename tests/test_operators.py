@@ -75,10 +75,11 @@ def test_reversed_cutoffs_are_an_error():
 
 
 def test_coercion(spark):
-    texts = ["12", "-", "", "NaN", "1e3", "1d", "-4", " 38", "45.0", "N/A", None]
+    texts = ["12", "-", "", "NaN", "1e3", "1d", "-4", " 38", "45.0", "N/A", None, "+7", "2E-1", ".5", "5.", "inf", "1,5"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r["v"] for r in df.select(coerce_numeric("t").alias("v")).collect()]
-    assert got == [12.0, None, None, None, 1000.0, None, -4.0, 38.0, 45.0, None, None]
+    assert got == [12.0, None, None, None, 1000.0, None, -4.0, 38.0, 45.0, None, None, 7.0, 0.2,
+                   None, None, None, None]
     assert not any(isinstance(v, float) and math.isnan(v) for v in got)
 
 
