@@ -35,41 +35,45 @@ _MEMBER_ARROW = pa.schema([
 _FLUSH_BYTES = 64 * 1024 * 1024
 
 
-def _expand(batches):
-    cols = {name: [] for name in _MEMBER_ARROW.names}
-    pending = 0
-    for batch in batches:
-        ids = batch.column("archive_id").to_pylist()
-        names = batch.column("archive_name").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for archive_id, archive_name, blob in zip(ids, names, contents):
-            # An archive that cannot be opened raises here and fails the job.
-            with zipfile.ZipFile(io.BytesIO(blob)) as zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    text = zf.read(info).decode("utf-8")
-                    cols["archive_id"].append(archive_id)
-                    cols["archive_name"].append(archive_name)
-                    cols["member_name"].append(info.filename)
-                    cols["base_name"].append(info.filename.rsplit("/", 1)[-1])
-                    cols["size_bytes"].append(info.file_size)
-                    cols["content"].append(text)
-                    pending += len(text)
-                    if pending >= _FLUSH_BYTES:
-                        yield pa.RecordBatch.from_pydict(cols, schema=_MEMBER_ARROW)
-                        cols = {name: [] for name in _MEMBER_ARROW.names}
-                        pending = 0
-    if cols["archive_id"]:
-        yield pa.RecordBatch.from_pydict(cols, schema=_MEMBER_ARROW)
-
-
 def archive_scan(archives: DataFrame) -> DataFrame:
     """One row per file member of every archive, with its uncompressed text.
 
-    Member names are kept as data; nothing is ever extracted to disk.
+    Member names are kept as data; nothing is ever extracted to disk. The expansion function is
+    a closure, so Spark ships it to the executors by value and they need no copy of this
+    package to run it.
     """
-    return archives.select("archive_id", "archive_name", "content").mapInArrow(_expand, MEMBER_SCHEMA)
+    schema = _MEMBER_ARROW
+    flush_bytes = _FLUSH_BYTES
+
+    def expand(batches):
+        cols = {name: [] for name in schema.names}
+        pending = 0
+        for batch in batches:
+            ids = batch.column("archive_id").to_pylist()
+            names = batch.column("archive_name").to_pylist()
+            contents = batch.column("content").to_pylist()
+            for archive_id, archive_name, blob in zip(ids, names, contents):
+                # An archive that cannot be opened raises here and fails the job.
+                with zipfile.ZipFile(io.BytesIO(blob)) as zf:
+                    for info in zf.infolist():
+                        if info.is_dir():
+                            continue
+                        text = zf.read(info).decode("utf-8")
+                        cols["archive_id"].append(archive_id)
+                        cols["archive_name"].append(archive_name)
+                        cols["member_name"].append(info.filename)
+                        cols["base_name"].append(info.filename.rsplit("/", 1)[-1])
+                        cols["size_bytes"].append(info.file_size)
+                        cols["content"].append(text)
+                        pending += len(text)
+                        if pending >= flush_bytes:
+                            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                            cols = {name: [] for name in schema.names}
+                            pending = 0
+        if cols["archive_id"]:
+            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+
+    return archives.select("archive_id", "archive_name", "content").mapInArrow(expand, MEMBER_SCHEMA)
 
 
 def is_csv_member() -> F.Column:
