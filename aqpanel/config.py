@@ -70,6 +70,8 @@ class PanelConfig:
     test_cutoff: dt.date = dt.date(2025, 7, 1)
     split_col: str = "split"
     date_format: str = "d/M/yyyy"
+    # Series with more rows than this are windowed in date segments (see operators.segments).
+    hot_series_rows: int = 5_000_000
     extra: dict = field(default_factory=dict, compare=False)
 
     def with_cutoffs(self, val_cutoff: dt.date, test_cutoff: dt.date) -> "PanelConfig":
@@ -78,7 +80,7 @@ class PanelConfig:
             impute_order=self.impute_order, lag_measures=self.lag_measures, lags=self.lags,
             rolling_measures=self.rolling_measures, windows=self.windows,
             val_cutoff=val_cutoff, test_cutoff=test_cutoff, split_col=self.split_col,
-            date_format=self.date_format,
+            date_format=self.date_format, hot_series_rows=self.hot_series_rows,
         )
 
     def lag_columns(self, populated: tuple[str, ...] | None = None) -> list[str]:

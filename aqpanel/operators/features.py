@@ -39,12 +39,12 @@ def add_calendar(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     return df.withColumns(cyclical_encode("day_of_week", "month"))
 
 
-def lag_features(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, populated=None) -> DataFrame:
+def lag_features(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, populated=None, window=None) -> DataFrame:
     """`{m}_lag_{n}`: the value n rows earlier in the same series (rows, not days).
 
     A negative n looks ahead. Measures without any value get no lag columns.
     """
-    w = series_window(cfg)
+    w = window if window is not None else series_window(cfg)
     keep = [m for m in cfg.lag_measures if populated is None or m in populated]
     return df.withColumns({lag_name(m, n): F.lag(F.col(f"`{m}`"), n).over(w) for m in keep for n in cfg.lags})
 
@@ -55,13 +55,13 @@ def lead_features(df: DataFrame, measure: str, leads=(1, 7), cfg: PanelConfig =
     return df.withColumns({lead_name(measure, n): F.lead(F.col(f"`{measure}`"), n).over(w) for n in leads})
 
 
-def rolling_mean(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, populated=None) -> DataFrame:
+def rolling_mean(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, populated=None, window=None) -> DataFrame:
     """`{m}_roll_mean_{n}`: mean of the non-missing values among the last n rows, this one included.
 
     One value in the frame is enough; a frame without values gives NULL. The current row is part
     of its own window, so the feature contains the same-day reading.
     """
-    w = series_window(cfg)
+    w = window if window is not None else series_window(cfg)
     keep = [m for m in cfg.rolling_measures if populated is None or m in populated]
     return df.withColumns({
         roll_name(m, n): F.avg(F.col(f"`{m}`")).over(w.rowsBetween(-(n - 1), Window.currentRow))
@@ -70,8 +70,22 @@ def rolling_mean(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, populated=Non
 
 
 def add_features(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, populated=None) -> DataFrame:
-    """Calendar parts, cyclical encodings, lags and rolling means, in the output column order."""
-    return rolling_mean(lag_features(add_calendar(df, cfg), cfg, populated), cfg, populated)
+    """Calendar parts, cyclical encodings, lags and rolling means, in the output column order.
+
+    Series longer than `cfg.hot_series_rows` are windowed in date segments with halo rows, so
+    no single task has to hold a whole oversized series; the result is the same.
+    """
+    from aqpanel.operators import segments
+
+    df = add_calendar(df, cfg)
+    seg_df, n_hot = segments.assign_segments(df, cfg, cfg.hot_series_rows)
+    if n_hot == 0:
+        return rolling_mean(lag_features(df, cfg, populated), cfg, populated)
+    back = max([n for n in cfg.lags if n > 0] + [w - 1 for w in cfg.windows] + [0])
+    ahead = max([-n for n in cfg.lags if n < 0] + [0])
+    w = segments.segment_window(cfg)
+    halo = segments.with_halo(seg_df, back, ahead, cfg)
+    return segments.drop_halo(rolling_mean(lag_features(halo, cfg, populated, w), cfg, populated, w))
 
 
 def feature_select(columns, cfg: PanelConfig = DEFAULT_CONFIG) -> list[str]:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from aqpanel.config import DEFAULT_CONFIG, PanelConfig
 from aqpanel.operators.order import series_window
+from aqpanel.operators.segments import SEGMENT, segment_carries, segment_window
+from aqpanel.runtime import join_lookup
 from aqpanel.operators.quantiles import exact_medians, unpivot
 
 
@@ -45,13 +47,28 @@ def fill_both_ways(df: DataFrame, features, cfg: PanelConfig = DEFAULT_CONFIG) -
 
     After a forward fill only a series' leading gap is still missing, and the next value after
     it is the same before and after the forward fill, so both fills read the original column.
+    Rows of a series cut into segments (see operators.segments) fill inside their segment and
+    take the value carried from neighbouring segments of the same split where that is empty.
     """
-    wf = series_window(cfg, cfg.split_col)
-    wb = series_window(cfg, cfg.split_col, descending=True)
     is_train = F.col(cfg.split_col) == F.lit("train")
-    return df.withColumns({
-        c: F.coalesce(_running_last(c, wf), F.when(is_train, _running_last(c, wb))) for c in features
+    if SEGMENT not in df.columns:
+        wf = series_window(cfg, cfg.split_col)
+        wb = series_window(cfg, cfg.split_col, descending=True)
+        return df.withColumns({
+            c: F.coalesce(_running_last(c, wf), F.when(is_train, _running_last(c, wb))) for c in features
+        })
+    wf = segment_window(cfg, cfg.split_col)
+    wb = segment_window(cfg, cfg.split_col, descending=True)
+    carries = segment_carries(df, features, cfg, extra_keys=(cfg.split_col,))
+    joined = join_lookup(df, carries, [cfg.key, cfg.split_col, SEGMENT], "left")
+    filled = joined.withColumns({
+        c: F.coalesce(
+            _running_last(c, wf), F.col(f"_pre{i}"),
+            F.when(is_train, F.coalesce(_running_last(c, wb), F.col(f"_post{i}"))),
+        )
+        for i, c in enumerate(features)
     })
+    return filled.drop(*[f"_pre{i}" for i in range(len(features))], *[f"_post{i}" for i in range(len(features))])
 
 
 def train_median(filled: DataFrame, features, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:

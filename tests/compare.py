@@ -51,7 +51,8 @@ def assert_same_rows(spark_rows, other_rows, digits: int = 6):
 
 
 def _close(a, b, tol: float) -> bool:
-    a, b = _norm(a, 12), _norm(b, 12)
+    # Normalise without rounding: rounding both sides can split values that straddle a digit.
+    a, b = _norm(a, 17), _norm(b, 17)
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
