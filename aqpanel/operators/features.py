@@ -51,8 +51,12 @@ def lag_features(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, populated=Non
 
 def lead_features(df: DataFrame, measure: str, leads=(1, 7), cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """`{m}_lead_{n}`: the value n rows later in the same series; forecast targets."""
-    w = series_window(cfg)
-    return df.withColumns({lead_name(measure, n): F.lead(F.col(f"`{measure}`"), n).over(w) for n in leads})
+    from aqpanel.operators.segments import windowed
+
+    def build(rows, w):
+        return rows.withColumns({lead_name(measure, n): F.lead(F.col(f"`{measure}`"), n).over(w) for n in leads})
+
+    return windowed(df, build, cfg, ahead=max(leads))
 
 
 def rolling_mean(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, populated=None, window=None) -> DataFrame:

@@ -24,8 +24,11 @@ def sort_panel(panel: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame
 
     Order: time ascending, NULL times after all dated rows, then the tiebreak columns; strings
     compare by code point. Sorting the whole panel by (key, pos) gives the panel in series order.
+    Oversized series are numbered segment by segment (see operators.segments).
     """
-    return panel.withColumn("pos", F.row_number().over(series_window(cfg)))
+    from aqpanel.operators.segments import positions
+
+    return positions(panel, cfg, "pos")
 
 
 def sorted_panel(panel: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -139,3 +139,32 @@ def segment_carries(df: DataFrame, columns, cfg: PanelConfig = DEFAULT_CONFIG, e
         *[F.last(f"_first{i}", ignorenulls=True).over(after).alias(f"_post{i}") for i in range(len(columns))],
     )
     return out
+
+
+def windowed(df: DataFrame, build, cfg: PanelConfig = DEFAULT_CONFIG, back: int = 0, ahead: int = 0,
+             keep_segment: bool = False) -> DataFrame:
+    """Apply `build(rows, window)` with per-series windows that reach `back` rows behind and
+    `ahead` rows ahead, cutting oversized series into segments when there are any."""
+    from aqpanel.operators.order import series_window
+
+    seg_df, n_hot = assign_segments(df, cfg, cfg.hot_series_rows)
+    if n_hot == 0:
+        out = build(df, series_window(cfg))
+        return out.withColumn(SEGMENT, F.lit(0)) if keep_segment else out
+    out = drop_halo(build(with_halo(seg_df, back, ahead, cfg), segment_window(cfg)))
+    return out if keep_segment else out.drop(SEGMENT)
+
+
+def positions(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, name: str = "pos") -> DataFrame:
+    """1-based position of each row in its series order, segment by segment plus offsets."""
+    from aqpanel.operators.order import series_window
+
+    seg_df, n_hot = assign_segments(df, cfg, cfg.hot_series_rows)
+    if n_hot == 0:
+        return df.withColumn(name, F.row_number().over(series_window(cfg)))
+    local = seg_df.withColumn("_local", F.row_number().over(segment_window(cfg)))
+    offsets = segment_offsets(seg_df, cfg)
+    from aqpanel.runtime import join_lookup
+
+    out = join_lookup(local, offsets, [cfg.key, SEGMENT], "left")
+    return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")).drop("_local", "_offset", SEGMENT)

@@ -37,3 +37,20 @@ def test_segments_really_cut_series(spark, data_dir):
     df, n_hot = assign_segments(coerce_measures(load_panel(m, r, a)), DEFAULT_CONFIG, 40)
     assert n_hot > 0
     assert df.select("station_id", SEGMENT).distinct().count() > df.select("station_id").distinct().count()
+
+
+@pytest.mark.parametrize("max_rows", [30, 4])
+def test_segmented_positions_leads_and_lags(spark, data_dir, max_rows):
+    from aqpanel.operators.order import sort_panel
+    from aqpanel.plans.evaluate import forecast_targets, persistence_baseline_error
+    from aqpanel.sources.readings import coerce_measures
+
+    tables = f"{data_dir}/odd"
+    m, r, a = (read_table(spark, tables, n) for n in ("manifests", "readings_raw", "archives"))
+    panel = coerce_measures(load_panel(m, r, a))
+    cut_cfg = dataclasses.replace(DEFAULT_CONFIG, hot_series_rows=max_rows)
+    for fn, key in ((sort_panel, ["file_name", "line_no"]), (forecast_targets, ["file_name", "line_no"]),
+                    (persistence_baseline_error, ["split"])):
+        want = [x.asDict() for x in fn(panel, DEFAULT_CONFIG).collect()]
+        got = [x.asDict() for x in fn(panel, cut_cfg).collect()]
+        assert_keyed_close(got, want, key, tol=1e-12)
