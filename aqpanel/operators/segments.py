@@ -120,9 +120,11 @@ def segment_offsets(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFra
     return counts.select(cfg.key, SEGMENT, F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_offset"))
 
 
-def segment_carries(df: DataFrame, columns, cfg: PanelConfig = DEFAULT_CONFIG, extra_keys=()) -> DataFrame:
-    """Per (key, extra keys, segment): the last value of each column in earlier segments (`_pre_c`)
-    and the first value in later segments (`_post_c`), NULLs skipped."""
+def segment_carries(df: DataFrame, columns, cfg: PanelConfig = DEFAULT_CONFIG, extra_keys=(),
+                    with_dates: bool = False) -> DataFrame:
+    """Per (key, extra keys, segment): the last value of each column in earlier segments (`_pre{i}`)
+    and the first value in later segments (`_post{i}`), NULLs skipped. With `with_dates`, also
+    the date of that first later value (`_postd{i}`)."""
     keys = [cfg.key, *extra_keys]
     ordkey = F.struct(*[F.col(cfg.time)] + [F.col(c) for c in cfg.tiebreak])
     aggs = []
@@ -130,15 +132,16 @@ def segment_carries(df: DataFrame, columns, cfg: PanelConfig = DEFAULT_CONFIG, e
         x = F.col(f"`{c}`")
         has = F.when(x.isNotNull(), ordkey)
         aggs += [F.max_by(x, has).alias(f"_last{i}"), F.min_by(x, has).alias(f"_first{i}")]
+        if with_dates:
+            aggs.append(F.min_by(F.col(cfg.time), has).alias(f"_firstd{i}"))
     per_seg = df.groupBy(*keys, SEGMENT).agg(*aggs)
     before = Window.partitionBy(*keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(*keys).orderBy(F.col(SEGMENT).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    out = per_seg.select(
-        *keys, SEGMENT,
-        *[F.last(f"_last{i}", ignorenulls=True).over(before).alias(f"_pre{i}") for i in range(len(columns))],
-        *[F.last(f"_first{i}", ignorenulls=True).over(after).alias(f"_post{i}") for i in range(len(columns))],
-    )
-    return out
+    cols = [F.last(f"_last{i}", ignorenulls=True).over(before).alias(f"_pre{i}") for i in range(len(columns))]
+    cols += [F.last(f"_first{i}", ignorenulls=True).over(after).alias(f"_post{i}") for i in range(len(columns))]
+    if with_dates:
+        cols += [F.last(f"_firstd{i}", ignorenulls=True).over(after).alias(f"_postd{i}") for i in range(len(columns))]
+    return per_seg.select(*keys, SEGMENT, *cols)
 
 
 def windowed(df: DataFrame, build, cfg: PanelConfig = DEFAULT_CONFIG, back: int = 0, ahead: int = 0,

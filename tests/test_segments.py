@@ -54,3 +54,21 @@ def test_segmented_positions_leads_and_lags(spark, data_dir, max_rows):
         want = [x.asDict() for x in fn(panel, DEFAULT_CONFIG).collect()]
         got = [x.asDict() for x in fn(panel, cut_cfg).collect()]
         assert_keyed_close(got, want, key, tol=1e-12)
+
+
+@pytest.mark.parametrize("max_rows", [40, 3])
+def test_segmented_walk_forward_matches_whole_series(spark, data_dir, max_rows):
+    from aqpanel.operators.features import feature_select
+    from aqpanel.plans.catalog import WALK_FORWARD_CUTOFFS
+    from aqpanel.plans.evaluate import walk_forward_refit
+    from aqpanel.plans.prepare import feature_table
+
+    tables = f"{data_dir}/odd"
+    m, r, a = (read_table(spark, tables, n) for n in ("manifests", "readings_raw", "archives"))
+    panel = load_panel(m, r, a)
+    table, _ = feature_table(panel, DEFAULT_CONFIG)
+    names = feature_select(table.columns)
+    want = [x.asDict() for x in walk_forward_refit(table, names, WALK_FORWARD_CUTOFFS, DEFAULT_CONFIG).collect()]
+    cut_cfg = dataclasses.replace(DEFAULT_CONFIG, hot_series_rows=max_rows)
+    got = [x.asDict() for x in walk_forward_refit(table, names, WALK_FORWARD_CUTOFFS, cut_cfg).collect()]
+    assert_keyed_close(got, want, ["cutoff", "feature"], tol=1e-12)
