@@ -159,3 +159,21 @@ def test_validation_stream_matches_batch_report_and_late_listing(spark, data_dir
     want = catalog.validate_readings(spark, tables)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     assert got.groupBy("file_name", "line_no", "reason").count().where("count > 1").count() == 0
+
+
+def test_validation_sets_invalid_dates_aside(spark, data_dir):
+    import glob
+
+    from aqpanel.runtime import shared_dir
+
+    tables = f"{data_dir}/sf0.001"
+    # The shared folder is a URI; the test session keeps it on the local disk.
+    local = shared_dir(spark).removeprefix("file:")
+    before = set(glob.glob(f"{local}/aqpanel/quarantine_invalid_dates/*"))
+    report = catalog.validate_readings(spark, tables)
+    invalid = {(r["file_name"], r["line_no"]) for r in report.where("reason = 'invalid_date'").collect()}
+    written = set(glob.glob(f"{local}/aqpanel/quarantine_invalid_dates/*")) - before
+    assert len(written) == 1
+    aside = spark.read.parquet(written.pop())
+    assert {(r["file_name"], r["line_no"]) for r in aside.collect()} == invalid
+    assert "Date" in aside.columns and "VN_AQI" in aside.columns
