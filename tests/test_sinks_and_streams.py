@@ -177,3 +177,19 @@ def test_validation_sets_invalid_dates_aside(spark, data_dir):
     aside = spark.read.parquet(written.pop())
     assert {(r["file_name"], r["line_no"]) for r in aside.collect()} == invalid
     assert "Date" in aside.columns and "VN_AQI" in aside.columns
+
+
+def test_csv_partitioned_by_split_only(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "by_split")
+    rows = _rows(spark)
+    write_partitioned_csv(rows, path, partition_by=("split",))
+    assert sorted(d for d in os.listdir(path) if not d.startswith(("_", "."))) == ["split=test", "split=train", "split=validation"]
+    from pyspark.sql import types as T
+
+    schema = T.StructType([f for f in rows.schema.fields if f.name != "split"] + [T.StructField("series", T.StringType())])
+    back = (
+        spark.read.schema(T.StructType(schema.fields + [T.StructField("split", T.StringType())]))
+        .option("header", True).option("nullValue", "\u0000").csv(path)
+        .select(*rows.columns)
+    )
+    assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in rows.collect()], digits=20)
