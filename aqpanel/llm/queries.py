@@ -3,11 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aqpanel.llm.jaccard_join import jaccard_components
+from aqpanel.llm.mixing import mix_sources
+from aqpanel.llm.sharding import place
 from aqpanel.llm.storage import documents
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return jaccard_components(documents(spark, tables_dir), size=4, percent=85)
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document: 96 shards, of which every fourth takes a double share."""
+    shards = {f"shard-{i:03d}": 2 if i % 4 == 0 else 1 for i in range(96)}
+    return place(documents(spark, tables_dir).select("doc_id", "source", F.length("text").alias("n_chars")), shards)
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A mix of half as many words again as the corpus has, with sources weighted 3, 1, 2 in turn."""
+    mixed = mix_sources(documents(spark, tables_dir), weights=(3, 1, 2), percent=150, most=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
