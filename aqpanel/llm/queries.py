@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from aqpanel.llm.jaccard_join import jaccard_components
 from aqpanel.llm.mixing import mix_sources
+from aqpanel.llm.packing import pack, tokenized_pieces, tokenizer_file
+from aqpanel.llm.secret_scan import find_secrets
 from aqpanel.llm.sharding import place
 from aqpanel.llm.storage import documents
 
@@ -26,3 +28,21 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A mix of half as many words again as the corpus has, with sources weighted 3, 1, 2 in turn."""
     mixed = mix_sources(documents(spark, tables_dir), weights=(3, 1, 2), percent=150, most=2)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of 1024 tokens."""
+    pieces = tokenized_pieces(documents(spark, tables_dir), tokenizer_file(), end_id=2, capacity=1024)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=1024)
+
+
+def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: how many of the three main kinds, and all spans found."""
+    spans = F.col("secrets")
+    of = lambda *kinds: F.filter(spans, lambda s: s["kind"].isin(*kinds))
+    listed = lambda found: F.concat_ws(",", F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    return find_secrets(documents(spark, tables_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(listed(of("assign", "access", "hex")), 256).alias("base_sha256"),
+        listed(spans).alias("spans"))
