@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aqpanel.llm.jaccard_join import jaccard_components
 from aqpanel.llm.mixing import mix_sources
 from aqpanel.llm.packing import pack, tokenized_pieces, tokenizer_file
+from aqpanel.llm.quality import quality_verdicts
 from aqpanel.llm.secret_scan import find_secrets
 from aqpanel.llm.sharding import place
 from aqpanel.llm.storage import documents
@@ -46,3 +47,10 @@ def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
         F.sha2(listed(of("assign", "access", "hex")), 256).alias("base_sha256"),
         listed(spans).alias("spans"))
+
+
+def documents_to_keep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality verdict on every document, by base rules and by distance within language and source."""
+    return quality_verdicts(documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance",
+        "n_lines", "n_upper", "n_marks", "n_digits")
