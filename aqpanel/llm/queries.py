@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqpanel.llm.jaccard_join import jaccard_components
+from aqpanel.llm.language_id import fold, identify
+from aqpanel.llm.language_model import score_texts
 from aqpanel.llm.mixing import mix_sources
 from aqpanel.llm.packing import pack, tokenized_pieces, tokenizer_file
 from aqpanel.llm.quality import quality_verdicts
@@ -54,3 +56,19 @@ def documents_to_keep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_verdicts(documents(spark, tables_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance",
         "n_lines", "n_upper", "n_marks", "n_digits")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three of four folds of the labelled ones."""
+    docs = documents(spark, tables_dir)
+    held_out = fold(F.col("doc_id"), 4) == 2
+    return identify(docs.select("doc_id", "text"), docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_words")
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from nine of ten folds."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 10) == 0
+    scores = score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
