@@ -127,7 +127,20 @@ class Signatures:
         return np.unique(np.concatenate(out))
 
 
-INDEX = "doc_id long, n_shingles long, set_key binary, bitmap binary, signatures array<long>"
+INDEX = "doc_id long, n_shingles long, set_key binary, bitmap binary, parity binary, signatures array<long>"
+
+
+def parity(s: np.ndarray, bits: int) -> np.ndarray:
+    """Per hash value modulo `bits`, whether an odd number of tokens has it, as packed bits.
+
+    Shared tokens cancel out, so two sets differ in at least as many tokens as their bitmaps in bits.
+    """
+    return np.packbits((np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool))
+
+
+def may_be_similar(n_both, apart, percent: int):
+    """Whether sets with `n_both` tokens together that differ in at least `apart` can be similar."""
+    return 100 * (n_both - apart) >= percent * (n_both + apart)
 
 
 def shingle_index(docs: DataFrame, frequent, size: int, percent: int) -> DataFrame:
@@ -138,19 +151,20 @@ def shingle_index(docs: DataFrame, frequent, size: int, percent: int) -> DataFra
         reader = TextReader(lower=True)
         signatures = Signatures(*frequent.value, percent)
         for batch in batches:
-            n, key, bitmap, found = [], [], [], []
+            n, key, bitmap, fine, found = [], [], [], [], []
             for s in shingle_sets(reader, batch.column("text"), size):
                 n.append(len(s))
                 key.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
-                odd = np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-                bitmap.append(np.packbits(odd.astype(bool)).tobytes())
+                bitmap.append(parity(s, bits).tobytes())
+                # Unrelated sets differ in about half the bits: half as many bits as tokens tell them apart.
+                fine.append(parity(s, max(bits, 1 << (len(s) // 2).bit_length())).tobytes())
                 found.append(signatures.of(s).view(np.int64))
             ends = np.cumsum([0, *map(len, found)])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(key, pa.binary()),
-                pa.array(bitmap, pa.binary()),
+                pa.array(bitmap, pa.binary()), pa.array(fine, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, np.int64)]))),
-            ], names=["doc_id", "n_shingles", "set_key", "bitmap", "signatures"])
+            ], names=["doc_id", "n_shingles", "set_key", "bitmap", "parity", "signatures"])
 
     return docs.select("doc_id", "text").mapInArrow(index, INDEX)
 
@@ -189,9 +203,7 @@ def _promising(members: DataFrame, percent: int, every: int) -> DataFrame:
             new = (group[i] != group[j]) & ((block[i] < 0) | (block[i] != block[j]))
             x, y = i[new], j[new]
             apart = np.bitwise_count(bitmap[x] ^ bitmap[y]).sum(axis=1, dtype=np.int64)
-            both = n[x] + n[y]
-            # overlap <= (both - apart) / 2, and the union is what is left of both
-            ok = 100 * (both - apart) >= percent * (both + apart)
+            ok = may_be_similar(n[x] + n[y], apart, percent)
             if ok.any():
                 found.append(np.stack([x[ok], y[ok]]))
             d += 1
@@ -210,6 +222,24 @@ def _promising(members: DataFrame, percent: int, every: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long").distinct())
 
 
+def _close(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The pairs that may be similar by bitmaps that grow with the texts."""
+
+    def compare(batches):
+        for batch in batches:
+            keep = []
+            for n, x, y in zip(batch.column("n").to_pylist(), batch.column("x").to_pylist(), batch.column("y").to_pylist()):
+                x, y = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+                # A longer bitmap folds onto the length of a shorter one.
+                y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+                keep.append(bool(may_be_similar(n, int(np.bitwise_count(x ^ y).sum()), percent)))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    side = lambda key, bits, n: index.select(F.col("doc_id").alias(key), F.col("parity").alias(bits), F.col("n_shingles").alias(n))
+    return (pairs.join(side("a", "x", "n_a"), "a").join(side("b", "y", "n_b"), "b")
+            .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "x", "y").mapInArrow(compare, "a long, b long"))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose shingle sets are similar enough, from the texts themselves."""
 
@@ -272,13 +302,14 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
                 F.when(F.col("mine") == F.col("other"), -1).otherwise(F.col("mine")).alias("block"),
                 "id", "n_shingles", "bitmap", "bucket_size"), "shingle_buckets")
 
-    links = stored(_verified(_promising(members.withColumn("group", F.col("id")), percent, SMALL_BUCKET), docs, size, percent), "links")
+    first = _close(_promising(members.withColumn("group", F.col("id")), percent, SMALL_BUCKET), index, percent)
+    links = stored(_verified(stored(first, "link_candidates"), docs, size, percent), "links")
     groups = components(links, "a", "b")
     # Second pass over the large buckets: every pair that the first links left in two groups.
     large = (members.where(F.col("bucket_size") > SMALL_BUCKET)
              .join(groups.select(F.col("node").alias("id"), F.col("component").alias("group")), "id", "left")
              .withColumn("group", F.coalesce("group", "id")))
-    more = stored(_promising(large, percent, 1 << 62), "link_candidates")
+    more = stored(_close(_promising(large, percent, 1 << 62), index, percent), "link_candidates")
     if not more.isEmpty():
         more = stored(_verified(more, docs, size, percent), "links")
         if not more.isEmpty():
