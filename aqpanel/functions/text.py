@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Day, month and a four-digit year separated by slashes, day first.
-DAYFIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DAYFIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 # Measure texts that mean "no value" rather than a malformed value.
 MISSING_MARKERS = ("", "-", "NaN", "N/A")
@@ -56,5 +56,5 @@ def coerce_numeric(text) -> Column:
 
 def is_missing_marker(text) -> Column:
     """True for the texts that deliveries use to say a value is missing."""
-    t = F.trim(_col(text))
+    t = _col(text)
     return t.isNull() | t.isin(*MISSING_MARKERS)

@@ -19,7 +19,6 @@ SKETCH_ACCURACY = 10_000
 # distinct values are ranked instead of narrowed again.
 BUCKETS = 4096
 BRACKET_ROW_LIMIT = 2_000_000
-MAX_PASSES = 12
 
 
 def unpivot(df: DataFrame, columns, keep=(), name: str = "feature", value: str = "value") -> DataFrame:
@@ -32,11 +31,6 @@ def unpivot(df: DataFrame, columns, keep=(), name: str = "feature", value: str =
     )
 
 
-def _bounds_frame(spark, group_cols, rows):
-    schema = ", ".join([f"`{g}` {t}" for g, t in group_cols] + ["lo double", "hi double"])
-    return spark.createDataFrame(rows, schema)
-
-
 def exact_medians(long_df: DataFrame, group_cols, value: str = "value", weight: str | None = None) -> DataFrame:
     """Exact median per group: the middle value, or the mean of the two middle values.
 
@@ -87,9 +81,8 @@ def _select_middle(long_df: DataFrame, gnames, value: str, first, weight: F.Colu
 
     pending = dict(state)
     results = []
-    for _ in range(MAX_PASSES):
-        if not pending:
-            break
+    settled = []
+    while pending:
         ready = {k: s for k, s in pending.items() if s["rows"] <= BRACKET_ROW_LIMIT or s["lo"] == s["hi"]}
         wide = {k: s for k, s in pending.items() if k not in ready}
         if ready:
@@ -112,16 +105,19 @@ def _select_middle(long_df: DataFrame, gnames, value: str, first, weight: F.Colu
         nxt = {}
         for r in keep.groupBy(*gnames).agg(
             F.min("start").alias("start"), F.max("upto").alias("upto"),
-            F.min("bmin").alias("lo"), F.max("bmax").alias("hi"),
+            F.min("bmin").alias("lo"), F.max("bmax").alias("hi"), F.count("*").alias("buckets"),
+            F.min_by("bmax", "b").alias("first_end"), F.max_by("bmin", "b").alias("second_start"),
         ).collect():
             s = dict(wide[key_of(r)])
+            if r["buckets"] > 1:
+                # The middle ranks are neighbours: the last value of one bucket, the first of the next.
+                settled.append((*key_of(r), s["n"], (r["first_end"] + r["second_start"]) / 2.0))
+                continue
             s.update(lo=r["lo"], hi=r["hi"], below=r["start"] - 1, rows=r["upto"] - r["start"] + 1)
             nxt[key_of(r)] = s
         pending = nxt
-    if pending:
-        raise RuntimeError(f"exact median did not converge for {sorted(pending)}")
-    out = results[0]
-    for r in results[1:]:
+    out = _medians_frame(spark, gnames, gtypes, settled)
+    for r in results:
         out = out.unionByName(r)
     return out
 

@@ -462,23 +462,30 @@ def forecast_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streams
 
 
-def _folder_and_file(tables_dir: str, name: str) -> tuple[str, str]:
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """The folder to watch and a pattern for the table's files in it.
+
+    A table is a folder of part files or a single file beside those of other tables.
+    """
     path = table_path(tables_dir, name)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory():
+        return path, "*"
     folder, _, file_name = path.rpartition("/")
     return folder, file_name
 
 
 def stream_manifest_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manifest entries that name a file, produced by a restartable stream over the manifests."""
-    folder, pattern = _folder_and_file(tables_dir, MANIFESTS)
+    folder, pattern = _stream_source(spark, tables_dir, MANIFESTS)
     state = stable_dir(spark, "manifest_entries_stream", table_path(tables_dir, MANIFESTS))
     return run_manifest_stream(spark, folder, f"{state}/output", f"{state}/checkpoint", pattern)
 
 
 def stream_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine report produced by a restartable stream over delivered rows and archives."""
-    readings_folder, readings_pattern = _folder_and_file(tables_dir, READINGS_RAW)
-    archives_folder, archives_pattern = _folder_and_file(tables_dir, ARCHIVES)
+    readings_folder, readings_pattern = _stream_source(spark, tables_dir, READINGS_RAW)
+    archives_folder, archives_pattern = _stream_source(spark, tables_dir, ARCHIVES)
     state = stable_dir(spark, "validation_stream", table_path(tables_dir, READINGS_RAW))
     return run_quarantine_stream(
         spark, (readings_folder, readings_pattern), (archives_folder, archives_pattern),

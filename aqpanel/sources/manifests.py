@@ -22,7 +22,10 @@ def manifest_scan(manifests: DataFrame) -> DataFrame:
     not a JSON object of entries, instead of silently yielding no rows.
     """
     body = F.regexp_replace(F.col("body"), "^\ufeff", "")
-    parsed = F.from_json(body, MANIFEST_SCHEMA, {"mode": "FAILFAST"})
+    # The parser takes a blank body for no object and stops reading at the end of the first one.
+    checked = F.when(body.rlike(r"(?s)\A\s*\{.*\}\s*\z"), body).otherwise(
+        F.raise_error(F.lit("a manifest's body is not a JSON object")))
+    parsed = F.from_json(checked, MANIFEST_SCHEMA, {"mode": "FAILFAST"})
     return (
         manifests.select("manifest_id", "delivered_at", F.explode(parsed).alias("entry_key", "e"))
         .select(

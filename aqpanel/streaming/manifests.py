@@ -14,7 +14,7 @@ MANIFEST_TABLE_SCHEMA = "manifest_id bigint, delivered_at timestamp, body string
 
 
 def start_manifest_entries(spark: SparkSession, source: str, output: str, checkpoint: str,
-                           pattern: str = "*.parquet", files_per_batch: int = 1, available_now: bool = True):
+                           pattern: str = "*.parquet", files_per_batch: int = 1000, available_now: bool = True):
     """Start the stream from Parquet manifest files in folder `source` whose names match `pattern`.
 
     Entries are appended to a Parquet table at `output`; progress is kept at `checkpoint`.

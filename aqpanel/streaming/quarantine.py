@@ -66,7 +66,7 @@ def _file_stream(spark: SparkSession, schema: str, source: tuple[str, str], file
 
 def start_validation_stream(spark: SparkSession, readings_source: tuple[str, str],
                             archives_source: tuple[str, str] | None, manifests_path: str,
-                            quarantine_path: str, checkpoint: str, files_per_batch: int = 1,
+                            quarantine_path: str, checkpoint: str, files_per_batch: int = 1000,
                             available_now: bool = True):
     """Stream delivered rows (plain CSV rows and, if given, archive members) into the quarantine.
 
