@@ -22,7 +22,7 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 BLOCK_CHARS = 1 << 19
 # Pieces remembered per task before starting afresh.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
 
 
 def character_classes() -> np.ndarray:
@@ -78,7 +78,7 @@ class Encoder:
         self.sizes, self.firsts, self.ids, self.used = np.zeros(1 << 12, np.int64), np.zeros(1 << 12, np.int64), np.zeros(1 << 14, np.uint32), 0
 
     def _learn(self, keys: list[int], pieces: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        encoded = [e.ids for k in range(0, len(pieces), 4096) for e in self.tokenizer.encode_batch(pieces[k:k + 4096], add_special_tokens=False)]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
         n = len(self.known)
