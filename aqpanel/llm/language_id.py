@@ -49,7 +49,7 @@ def word_features(block: Block, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     whole = np.add.reduceat(mix(text + np.uint64(1000) * place.astype(np.uint64)), firsts) if len(at) else np.zeros(0, np.uint64)
     keep[:, 4] = place == 0
     out[firsts, 4] = whole
-    return (mix(out[keep]) % np.uint64(BUCKETS)).astype(np.int64), np.cumsum(np.append(0, np.add.reduceat(keep.sum(axis=1), firsts)))[:-1] if len(at) else firsts
+    return (mix(out[keep]) % np.uint64(BUCKETS)).astype(np.int32), np.cumsum(np.append(0, np.add.reduceat(keep.sum(axis=1), firsts)))[:-1] if len(at) else firsts
 
 
 def marginals(scores: np.ndarray, sizes: np.ndarray, transition: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -86,7 +86,9 @@ class Model:
     start: np.ndarray
 
     def scores(self, features: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(self.weights[features], firsts, axis=0) if len(firsts) else np.zeros((0, len(self.labels)))
+        if not len(firsts):
+            return np.zeros((0, len(self.labels)))
+        return np.stack([np.add.reduceat(w[features], firsts) for w in np.ascontiguousarray(self.weights.T)], axis=1)
 
 
 def fit(texts: list[str], languages: list[str], epochs: int = EPOCHS, seed: int = 5) -> Model:
