@@ -28,7 +28,7 @@ BATCH = 8192
 ROUNDS = 2
 RATE = 0.15
 # Words whose counts every task holds; the counts of others are joined.
-HELD_WORDS = 1 << 20
+HELD_WORDS = 1 << 18
 # Unigram counts are smoothed by so much.
 SMOOTHING = 0.1
 END = 0
@@ -89,7 +89,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
         if left <= 0:
             least = r.n + 1
             break
-    held = counts.where((F.col("n") >= least) | (F.col("word") == END)).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    held = counts.where((F.col("n") >= least) | (F.col("word") == END)).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
     if END not in set(held["word"]):
         held.loc[len(held)] = [END, 0, 0]
     units = np.full(len(held), -1)
