@@ -37,7 +37,7 @@ BITMAP_BITS = 512
 # Texts with one signature in common are compared in blocks of so many.
 BUCKET_BLOCK = 1024
 # In buckets of up to so many texts every promising pair is passed on at once.
-SMALL_BUCKET = 8
+SMALL_BUCKET = 32
 
 
 def frequent_tokens(docs: DataFrame, size: int) -> DataFrame:
