@@ -21,13 +21,16 @@ from aqpanel.functions.text import date_status
 from aqpanel.functions.text import parse_dayfirst as parse_date_column
 from aqpanel.functions.text import series_id_from_name as station_of
 from aqpanel.operators import features as feat
+from aqpanel.operators.impute import constant_fill as fill_constants
 from aqpanel.operators.impute import fill_both_ways, train_median as fit_medians
 from aqpanel.operators.impute import forward_fill as carry_forward
 from aqpanel.operators.order import sort_panel as add_position
+from aqpanel.operators.scale import normalize_splits as normalize
 from aqpanel.operators.scale import scaler_fit as fit_scaler
+from aqpanel.operators.scale import scaler_transform as scale_columns
 from aqpanel.operators.split import series_filter as select_series
 from aqpanel.operators.split import temporal_split as split_rows
-from aqpanel.plans import evaluate, quality
+from aqpanel.plans import current, evaluate, quality
 from aqpanel.plans.prepare import apply_saved_params as apply_params
 from aqpanel.plans.prepare import feature_table, preprocess as prepare
 from aqpanel.plans.prepare import split_feature_stats as feature_stats
@@ -300,6 +303,33 @@ def apply_saved_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_params(_panel(spark, tables_dir), read_table(spark, tables_dir, SAVED_PARAMS), CFG)
 
 
+def _constant_filled(spark, d):
+    saved = read_table(spark, d, SAVED_PARAMS).collect()
+    medians = {r["feature"]: r["median"] for r in saved}
+    return fill_constants(_coerced(spark, d), {m: medians.get(m) for m in MEASURES}), saved
+
+
+def constant_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every panel row, with missing measures set to their saved train medians."""
+    return current.plain_names(_constant_filled(spark, tables_dir)[0], "file_name", "line_no")
+
+
+def scaler_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of `constant_fill`, standardized with the saved means and scales."""
+    filled, saved = _constant_filled(spark, tables_dir)
+    params = {r["feature"]: (r["mean"], r["scale"] or 1.0) for r in saved}
+    missing = [m for m in MEASURES if m not in params]
+    if missing:
+        raise ValueError(f"no saved parameters for {', '.join(missing)}")
+    return current.plain_names(scale_columns(filled, {m: params[m] for m in MEASURES}), "file_name", "line_no")
+
+
+def normalize_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split rows with the measures standardized by one scaler fitted on train, nothing filled."""
+    scaled, _ = normalize(reuse(split_rows(_coerced(spark, tables_dir), CFG)), MEASURES, CFG)
+    return current.plain_names(scaled, "file_name", "line_no", "split")
+
+
 def split_feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per split and feature: rows, NULLs, mean and population variance of prepared values."""
     p = _prepared(spark, tables_dir)
@@ -387,6 +417,40 @@ def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_row_report(_panel(spark, tables_dir), _entries(spark, tables_dir), CFG)
 
 
+# Current readings
+
+
+def _file_days(spark, d, manifests):
+    return current.file_days(rd.coerce_measures(_panel(spark, d, manifests)), man.listed_entries(manifests))
+
+
+def _current(spark, d):
+    return current.current_readings(_file_days(spark, d, _manifests(spark, d)))
+
+
+def current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One reading per station and day: a table written at an earlier date, then brought up to date."""
+    path = fresh_dir(spark, "current_readings")
+    m, late = _manifests(spark, tables_dir), F.col("delivered_at") >= F.lit(REFRESH_AS_OF)
+    _file_days(spark, tables_dir, m.where(~late)).write.parquet(f"{path}/days/delivery=0")
+    current.current_readings(spark.read.parquet(f"{path}/days")).write.parquet(f"{path}/earlier")
+    _file_days(spark, tables_dir, m.where(late)).write.parquet(f"{path}/days/delivery=1")
+    days = spark.read.parquet(f"{path}/days")
+    now = current.with_delivery(spark.read.parquet(f"{path}/earlier"), days, days.where("delivery = 1"))
+    now.write.parquet(f"{path}/now")
+    return spark.read.parquet(f"{path}/now")
+
+
+def daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current readings of every station without missing days, gaps filled on straight lines."""
+    return current.daily_series(_current(spark, tables_dir))
+
+
+def monthly_region_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage, mean and worst index and main pollutant per region and month."""
+    return current.monthly_region_report(_current(spark, tables_dir), man.latest_listing(_entries(spark, tables_dir)))
+
+
 # Evaluation
 
 
@@ -436,6 +500,17 @@ def linear_baseline_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.linear_baseline_fit(p.rows.where(F.col("split") == "train"), p.features, target)
 
 
+def next_reading_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next VN_AQI of every station, forecast from its latest reading and saved as a table."""
+    target = lead_name("VN_AQI", 1)
+    p = _prepared(spark, tables_dir, targets=(target,))
+    rows = reuse(p.rows)
+    coef = evaluate.least_squares(rows.where((F.col("split") == "train") & F.col(f"`{target}`").isNotNull()), p.features, target)
+    path = fresh_dir(spark, "forecasts")
+    evaluate.latest_forecasts(rows, _coerced(spark, tables_dir), coef, p.features).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def forecast_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear forecasts of VN_AQI 1 and 7 rows ahead, fitted on train and scored on every split.
 
