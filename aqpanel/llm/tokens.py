@@ -20,7 +20,7 @@ LETTER, NUMBER, SPACE, OTHER = range(4)
 # Code points with Unicode's White_Space property.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-BLOCK_CHARS = 1 << 19
+BLOCK_CHARS = 1 << 17
 # Pieces remembered per task before starting afresh.
 REMEMBERED = 1 << 18
 
@@ -127,8 +127,8 @@ class Encoder:
 def encoded_texts(encoder: Encoder, column: pa.Array):
     """The ids of each text in turn, encoding some texts at a time; a null counts as empty."""
     held, size = [], 0
-    for k, text in enumerate(column.to_pylist(), 1):
-        held.append(text or "")
+    for k, text in enumerate(column, 1):
+        held.append(text.as_py() or "")
         size += len(held[-1])
         if size >= BLOCK_CHARS or k == len(column):
             ids, at = encoder.encode(held)
