@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aqpanel.llm.storage import use_small_batches
 from aqpanel.llm.words import Block, TextReader, mix
 
 # Labelled documents that the model is fitted on: about so many of each language, chosen by hash.
@@ -165,6 +166,7 @@ def identify(docs: DataFrame, labelled: DataFrame, each: int = SAMPLE) -> DataFr
     number of words. Null texts and texts without a letter are `und` with score 0, as is everything if
     nothing is labelled.
     """
+    use_small_batches(docs.sparkSession)
     texts, languages = sampled(labelled, each)
     model = fit(texts, languages) if texts else None
     shared = docs.sparkSession.sparkContext.broadcast(model and (model.labels, model.weights.astype(np.float32), model.transition, model.start))
@@ -174,7 +176,7 @@ def identify(docs: DataFrame, labelled: DataFrame, each: int = SAMPLE) -> DataFr
         reader = TextReader(lower=True)
         trained = shared.value and Model(*shared.value)
         for batch in batches:
-            names, scores, words = [], [], []
+            # Results leave block by block, so a task never holds a whole batch twice.
             for block in reader.blocks(batch.column("text")) if trained else ():
                 sizes = np.diff(block.firsts)
                 unique, at, inverse = np.unique(reader.words(block), return_index=True, return_inverse=True)
@@ -182,13 +184,16 @@ def identify(docs: DataFrame, labelled: DataFrame, each: int = SAMPLE) -> DataFr
                 total = np.zeros((len(p) + 1, len(trained.labels)))
                 np.cumsum(p, axis=0, out=total[1:])
                 expected = total[block.firsts[1:]] - total[block.firsts[:-1]]
-                names += [trained.labels[i] for i in expected.argmax(axis=1)]
-                scores += (expected.max(axis=1) / np.maximum(sizes, 1)).tolist()
-                words += [list(zip(trained.labels, e)) for e in expected.tolist()]
-            n = len(batch)
-            yield pa.RecordBatch.from_arrays([
-                *batch.columns, pa.array(names if trained else [UNKNOWN] * n, pa.string()), pa.array(scores if trained else [0.0] * n, pa.float64()),
-                pa.array(words if trained else [[]] * n, pa.map_(pa.string(), pa.float64()))], names=[*batch.schema.names, "lang_pred", "score", "lang_words"])
+                yield labelled_rows(
+                    batch.slice(block.first, len(block)), [trained.labels[i] for i in expected.argmax(axis=1)],
+                    expected.max(axis=1) / np.maximum(sizes, 1), [list(zip(trained.labels, e)) for e in expected.tolist()])
+            if not trained:
+                yield labelled_rows(batch, [UNKNOWN] * len(batch), [0.0] * len(batch), [[]] * len(batch))
+
+    def labelled_rows(rows, names, scores, words):
+        return pa.RecordBatch.from_arrays([
+            *rows.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(words, pa.map_(pa.string(), pa.float64()))],
+            names=[*rows.schema.names, "lang_pred", "score", "lang_words"])
 
     schema = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.create_map(F.lit(""), F.lit(0.0)).alias("lang_words")).schema
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

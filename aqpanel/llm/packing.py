@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aqpanel.llm.storage import stored
+from aqpanel.llm.storage import stored, use_small_batches
 from aqpanel.llm.tokens import Encoder, encoded_texts
 
 # Pieces of one length are ranked in parts of about so many.
@@ -29,6 +29,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     piece), length and ids (unsigned 32-bit little-endian). `tokenizer` is a file of the
     `tokenizers` library that every executor can read.
     """
+    use_small_batches(docs.sparkSession)
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
     def cut(batches):
@@ -42,7 +43,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
                     start = max(0, end - capacity) if piece else 0
                     rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
                 size += len(ids)
-                if size > 1 << 22:
+                if size > 1 << 20:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
                     rows, size = [], 0
             if rows:

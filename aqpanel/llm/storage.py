@@ -8,6 +8,8 @@ from aqpanel.runtime import fresh_dir
 from aqpanel.tables import read_table
 
 DOCUMENTS = "documents"
+# Texts handed to a Python worker at a time.
+BATCH_ROWS = 2000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -23,3 +25,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, DOCUMENTS)
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python at most BATCH_ROWS at a time from now on in this session.
+
+    Spark's default of 10,000 suits rows of numbers; so many whole texts are held several times over,
+    by the executor and by each of its Python workers.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(key))
+    if not 0 < now <= BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
