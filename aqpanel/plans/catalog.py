@@ -384,7 +384,8 @@ def validate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed against delivered files: absent, unlisted and count mismatches."""
-    return quality.manifest_reconciliation(_entries(spark, tables_dir), _delivered(spark, tables_dir))
+    members = arch.archive_scan(_archives(spark, tables_dir))
+    return quality.manifest_reconciliation(_entries(spark, tables_dir), _delivered(spark, tables_dir), members)
 
 
 def duplicate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import math
 
@@ -9,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from aqpanel.plans import catalog
+from aqpanel.plans import catalog, quality
 from tests import brute
 from tests.compare import assert_keyed_close
 
@@ -249,6 +250,9 @@ def test_manifest_reconciliation(spark, tables):
     counts = {}
     for (f, _ln) in brute.delivered(tables):
         counts[f] = counts.get(f, 0) + 1
+    for m in brute.members(tables):
+        if m["base_name"].endswith(".csv"):
+            counts.setdefault(m["base_name"], 0)
     want = []
     for f in set(lat) | set(counts):
         listed, deliv = f in lat, f in counts
@@ -261,6 +265,16 @@ def test_manifest_reconciliation(spark, tables):
     assert_keyed_close(_spark(catalog.manifest_reconciliation(spark, tables)), want, "file_name")
 
 
+def test_archived_file_without_data_lines_is_delivered(spark):
+    entries = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1), "0", "a_1.csv", "North", 0, None), (1, dt.datetime(2024, 1, 1), "1", "b_1.csv", "North", 3, None)],
+        "manifest_id long, delivered_at timestamp, entry_key string, file_name string, region string, n_records long, header array<string>")
+    delivered = spark.createDataFrame([], "file_name string, line_no int")
+    members = spark.createDataFrame([("a_1.csv",), ("notes.txt",)], "base_name string")
+    got = {(r["file_name"], r["delivered"], r["actual"], r["status"]) for r in quality.manifest_reconciliation(entries, delivered, members).collect()}
+    assert got == {("a_1.csv", True, 0, "ok"), ("b_1.csv", False, 0, "absent")}
+
+
 def test_validate_readings(spark, tables):
     names = {e["file_name"] for e in brute.listed(tables)}
     want = []
