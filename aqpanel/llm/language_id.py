@@ -24,6 +24,10 @@ BUCKETS = 1 << 16
 EPOCHS = 15
 # Words of one language in a row in the sequences made for training.
 LONGEST_RUN = 60
+# Words of a text that are stepped through one after another; see `marginals`.
+RUN = 128
+# Bytes of text labelled at a time.
+BLOCK_BYTES = 1 << 18
 UNKNOWN = "und"
 
 
@@ -53,30 +57,61 @@ def word_features(block: Block, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return (mix(out[keep]) % np.uint64(BUCKETS)).astype(np.int32), np.cumsum(np.append(0, np.add.reduceat(keep.sum(axis=1), firsts)))[:-1] if len(at) else firsts
 
 
+def _steps(firsts: np.ndarray, sizes: np.ndarray):
+    """Rows to handle together, one step after another: the t-th row of every run that is so long.
+
+    Runs must be ordered by size, longest first, so the ones still going on are always the first ones.
+    """
+    for t, n in enumerate(np.searchsorted(-sizes, -np.arange(int(sizes.max(initial=0))), side="left")):
+        yield n, firsts[:n] + t
+
+
+def _scaled(values: np.ndarray) -> np.ndarray:
+    """Each entry of the first axis divided by its sum; only ratios matter here, and products stay in range."""
+    return values / values.sum(axis=tuple(range(1, values.ndim)), keepdims=True)
+
+
 def marginals(scores: np.ndarray, sizes: np.ndarray, transition: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Each word's label probabilities given its whole sequence, for many sequences at once.
 
-    scores: log-scores of all words in a row, by label; sizes: words per sequence. Sequences are
-    stepped through side by side, longest first, so each step is one matrix product.
+    scores: log-scores of all words in a row, by label; sizes: words per sequence. Sequences are cut
+    into runs of at most RUN words. One matrix per run says what it passes on, so the runs' borders are
+    known first and then all runs are stepped through side by side. The result is that of whole sequences.
     """
+    k = scores.shape[1]
     potential = np.exp(scores - scores.max(axis=1, keepdims=True))
-    order = np.argsort(-sizes, kind="stable")
-    firsts = (np.cumsum(sizes) - sizes)[order]
-    active = np.searchsorted(-sizes[order], -np.arange(int(sizes.max(initial=0))), side="left")
-    forward, move = np.zeros_like(potential), np.exp(transition)
+    move = np.exp(transition)
+    runs = -(-sizes // RUN)
+    firsts_of = np.cumsum(runs) - runs
+    at = (np.arange(int(runs.sum())) - np.repeat(firsts_of, runs)) * RUN
+    lengths = np.minimum(RUN, np.repeat(sizes, runs) - at)
+    firsts = np.repeat(np.cumsum(sizes) - sizes, runs) + at
+    order = np.argsort(-lengths, kind="stable")
+
+    passed = np.tile(np.eye(k), (len(firsts), 1, 1))
+    state = None
+    for n, rows in _steps(firsts[order], lengths[order]):
+        state = (np.eye(k) if state is None else state[:n] @ move) * potential[rows][:, None, :]
+        state = _scaled(state)
+        passed[order[:n]] = state
+    before, after = np.tile(np.exp(start), (len(firsts), 1)), np.ones((len(firsts), k))
+    sequences = np.argsort(-runs, kind="stable")
+    borders = list(_steps(firsts_of[sequences], runs[sequences]))[1:]
+    for _, run in borders:
+        before[run] = _scaled((before[run - 1, None] @ passed[run - 1])[:, 0] @ move)
+    for _, run in reversed(borders):
+        after[run - 1] = _scaled((passed[run] @ after[run, :, None])[:, :, 0] @ move.T)
+
+    forward, backward = np.empty_like(potential), np.empty_like(potential)
+    steps = list(_steps(firsts[order], lengths[order]))
     state = None
-    for t, n in enumerate(active):
-        at = firsts[:n] + t
-        state = potential[at] * (np.exp(start) if state is None else state[:n] @ move)
-        state /= state.sum(axis=1, keepdims=True)
-        forward[at] = state
-    backward = np.ones_like(potential)
-    for t in range(len(active) - 2, -1, -1):
-        at = firsts[:active[t + 1]] + t
-        state = (potential[at + 1] * backward[at + 1]) @ move.T
-        backward[at] = state / state.sum(axis=1, keepdims=True)
-    both = forward * backward
-    return both / both.sum(axis=1, keepdims=True)
+    for n, rows in steps:
+        state = _scaled((before[order] if state is None else state[:n] @ move) * potential[rows])
+        forward[rows] = state
+    backward[firsts + lengths - 1] = after
+    for n, rows in reversed(steps[1:]):
+        backward[rows - 1] = _scaled((potential[rows] * backward[rows]) @ move.T)
+    return _scaled(forward * backward)
 
 
 @dataclass
@@ -177,7 +212,7 @@ def identify(docs: DataFrame, labelled: DataFrame, each: int = SAMPLE) -> DataFr
         trained = shared.value and Model(*shared.value)
         for batch in batches:
             # Results leave block by block, so a task never holds a whole batch twice.
-            for block in reader.blocks(batch.column("text")) if trained else ():
+            for block in reader.blocks(batch.column("text"), BLOCK_BYTES) if trained else ():
                 sizes = np.diff(block.firsts)
                 unique, at, inverse = np.unique(reader.words(block), return_index=True, return_inverse=True)
                 p = marginals(trained.scores(*word_features(block, at))[inverse].astype(float), sizes, trained.transition, trained.start)

@@ -70,8 +70,8 @@ class TextReader:
             self.up = np.concatenate([self.up, self.up * np.uint64(pow(_BASE, size, _WRAP))])
             self.down = np.concatenate([self.down, self.down * np.uint64(pow(_BASE, -size, _WRAP))])
 
-    def blocks(self, column: pa.Array | pa.ChunkedArray):
-        """Blocks of about a megabyte, each with at least one whole text. A null counts as empty."""
+    def blocks(self, column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES):
+        """Blocks of at most `size` bytes where texts allow, each with at least one whole text. A null counts as empty."""
         if isinstance(column, pa.ChunkedArray):
             column = column.combine_chunks()
         column = column.cast(pa.large_string()).fill_null("")
@@ -82,7 +82,7 @@ class TextReader:
         raw = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
         row = 0
         while row < len(column):
-            stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + BLOCK_BYTES, side="right")) - 1)
+            stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, side="right")) - 1)
             yield self._block(row, self.fold[raw[bounds[row]:bounds[stop]]], bounds[row:stop + 1] - bounds[row])
             row = stop
 
