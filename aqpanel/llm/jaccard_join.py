@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqpanel.llm.components import components
-from aqpanel.llm.storage import stored
+from aqpanel.llm.storage import stored, use_small_batches
 from aqpanel.llm.words import TextReader, mix, shingle_sets
 
 # A token is frequent from this count on, or from the 2^-20th part of all tokens if that is more:
@@ -33,6 +33,8 @@ FREQUENT_COUNT = 64
 FREQUENT_SHARE = 20
 # Tokens counted together before those seen once are let go.
 COUNT_BLOCK = 1 << 22
+# Counts handed back to Spark at a time.
+COUNT_ROWS = 1 << 16
 BITMAP_BITS = 512
 # Texts with one signature in common are compared in blocks of so many.
 BUCKET_BLOCK = 1024
@@ -40,6 +42,19 @@ BUCKET_BLOCK = 1024
 SMALL_BUCKET = 32
 
 
+def repeated(tokens: np.ndarray):
+    """Batches of (token, n) for the tokens that occur more than once. Sorts `tokens` in place."""
+    tokens.sort()
+    same = np.zeros(len(tokens) + 1, dtype=bool)
+    same[1:-1] = tokens[1:] == tokens[:-1]
+    # same[i]: token i equals the one before it. Runs of equal tokens begin before the first such i.
+    edges = np.flatnonzero(same[1:] != same[:-1])
+    firsts, lasts = edges[::2], edges[1::2]
+    for k in range(0, len(firsts), COUNT_ROWS):
+        a, b = firsts[k:k + COUNT_ROWS], lasts[k:k + COUNT_ROWS]
+        yield pa.RecordBatch.from_arrays([pa.array(tokens[a].view(np.int64)), pa.array(b - a + 1)], names=["token", "n"])
+
+
 def frequent_tokens(docs: DataFrame, size: int) -> DataFrame:
     """(token, n) of the shingles found in many of the corpus's texts, with their counts.
 
@@ -49,26 +64,18 @@ def frequent_tokens(docs: DataFrame, size: int) -> DataFrame:
     block = COUNT_BLOCK
 
     def count(batches):
-        reader, held, total = TextReader(lower=True), [], 0
-
-        def flush():
-            tokens, n = np.unique(np.concatenate(held), return_counts=True)
-            keep = n > 1
-            return pa.RecordBatch.from_arrays(
-                [pa.array(tokens[keep].view(np.int64)), pa.array(n[keep])], names=["token", "n"])
-
-        waiting = 0
+        reader, held, waiting, total = TextReader(lower=True), np.zeros(block, np.uint64), 0, 0
         for batch in batches:
             for s in shingle_sets(reader, batch.column(0), size):
-                held.append(s)
-                waiting += len(s)
-                if waiting >= block:
-                    yield flush()
-                    total, waiting, held = total + waiting, 0, []
-        if held:
-            yield flush()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([None], pa.int64()), pa.array([total + waiting], pa.int64())], names=["token", "n"])
+                while len(s):
+                    taken = s[:block - waiting]
+                    held[waiting:waiting + len(taken)] = taken
+                    waiting, total, s = waiting + len(taken), total + len(taken), s[len(taken):]
+                    if waiting == block:
+                        yield from repeated(held)
+                        waiting = 0
+        yield from repeated(held[:waiting])
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([total], pa.int64())], names=["token", "n"])
 
     counts = stored(
         docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
@@ -278,6 +285,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     link with nothing. Rows with a null doc_id are returned with the component that their text has
     among rows with an id, or null. Rows that share a doc_id count as one document.
     """
+    use_small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     frequent = frequent_tokens(docs, size).orderBy("token").toPandas()
     tokens = frequent["token"].to_numpy(dtype=np.int64).view(np.uint64)

@@ -8,8 +8,8 @@ from aqpanel.runtime import fresh_dir
 from aqpanel.tables import read_table
 
 DOCUMENTS = "documents"
-# Texts handed to a Python worker at a time.
-BATCH_ROWS = 2000
+# Size of the batches of texts handed to a Python worker.
+BATCH_BYTES = "4m"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -28,12 +28,11 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python at most BATCH_ROWS at a time from now on in this session.
+    """Hand rows to Python in batches of BATCH_BYTES from now on, unless the session has a limit of its own.
 
-    Spark's default of 10,000 suits rows of numbers; so many whole texts are held several times over,
-    by the executor and by each of its Python workers.
+    Spark's default of 10,000 rows suits numbers; so many whole texts are held several times over, by
+    the executor and by each of its Python workers.
     """
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    now = int(spark.conf.get(key))
-    if not 0 < now <= BATCH_ROWS:
-        spark.conf.set(key, str(BATCH_ROWS))
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not spark.conf.get(key, None):
+        spark.conf.set(key, BATCH_BYTES)
