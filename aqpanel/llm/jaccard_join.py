@@ -11,6 +11,9 @@ index a prefix:
 
 Texts that share a signature are compared by size and by a parity bitmap, which bounds their
 overlap from above, and what is left is verified on the full shingle sets. No link is lost.
+
+That finds the groups with few comparisons. Links never leave a group, so they are counted inside
+each one, where every two distinct sets are compared in full, as products of matrices.
 """
 
 from __future__ import annotations
@@ -40,6 +43,11 @@ BITMAP_BITS = 512
 BUCKET_BLOCK = 1024
 # In buckets of up to so many texts every promising pair is passed on at once.
 SMALL_BUCKET = 32
+# To count links, a group is cut into blocks of about so many texts, and of so many tokens, at most.
+LINK_TEXTS = 512
+LINK_TOKENS = 1 << 20
+# Tokens that one matrix product covers.
+LINK_COLUMNS = 2048
 
 
 def repeated(tokens: np.ndarray):
@@ -176,6 +184,20 @@ def shingle_index(docs: DataFrame, frequent, size: int, percent: int) -> DataFra
     return docs.select("doc_id", "text").mapInArrow(index, INDEX)
 
 
+def whole_buckets(batches):
+    """Tables of rows sorted by bucket, none of which ends inside a bucket."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
+        buckets = table["bucket"].to_numpy()
+        cut = int(np.searchsorted(buckets, buckets[-1])) if len(buckets) else 0
+        rest = table.slice(cut)
+        if cut:
+            yield table.slice(0, cut)
+    if rest is not None and len(rest):
+        yield rest
+
+
 def _promising(members: DataFrame, percent: int, every: int) -> DataFrame:
     """Pairs (a, b), a < b, that share a bucket and may be similar by size and bitmap.
 
@@ -185,16 +207,8 @@ def _promising(members: DataFrame, percent: int, every: int) -> DataFrame:
     """
 
     def compare(batches):
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
-            buckets = table["bucket"].to_numpy()
-            cut = int(np.searchsorted(buckets, buckets[-1])) if len(buckets) else 0
-            rest = table.slice(cut)
-            if cut:
-                yield from pairs(table.slice(0, cut))
-        if rest is not None and len(rest):
-            yield from pairs(rest)
+        for table in whole_buckets(batches):
+            yield from pairs(table)
 
     def pairs(table):
         bucket, block, ids, n, group, total = (table[c].to_numpy() for c in ("bucket", "block", "id", "n_shingles", "group", "bucket_size"))
@@ -247,14 +261,15 @@ def _close(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "x", "y").mapInArrow(compare, "a long, b long"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose shingle sets are similar enough, from the texts themselves."""
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs whose shingle sets are similar enough, and the sets, made from the texts themselves."""
 
     def shingles(batches):
         reader = TextReader(lower=True)
         for batch in batches:
             sets = [s.tobytes() for s in shingle_sets(reader, batch.column("text"), size)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
+            keys = [hashlib.blake2b(s, digest_size=16).digest() if s else None for s in sets]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(keys, pa.binary()), pa.array(sets, pa.binary())], names=["id", "set_key", "shingles"])
 
     def compare(batches):
         for batch in batches:
@@ -267,10 +282,83 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi")
-    sets = stored(sets.mapInArrow(shingles, "id long, shingles binary"), "shingle_sets")
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+    sets = stored(sets.mapInArrow(shingles, "id long, set_key binary, shingles binary"), "shingle_sets")
+    close = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+    return stored(close, "links"), sets.select("set_key", "shingles")
+
+
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many tokens each set of `left` shares with each set of `right`."""
+    x, y = np.concatenate(left), np.concatenate(right)
+    i, j = (np.repeat(np.arange(len(side)), [len(s) for s in side]) for side in (left, right))
+    common = np.intersect1d(x, y)
+    out = np.zeros((len(left), len(right)), np.int64)
+    if not len(common):
+        return out
+
+    def entries(tokens, rows):
+        at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
+        held = common[at] == tokens
+        at, rows = at[held], rows[held]
+        order = np.argsort(at, kind="stable")
+        return at[order], rows[order]
+
+    (x, i), (y, j) = entries(x, i), entries(y, j)
+    for start in range(0, len(common), LINK_COLUMNS):
+        parts = []
+        for at, rows, n in ((x, i, len(left)), (y, j, len(right))):
+            a, b = np.searchsorted(at, (start, start + LINK_COLUMNS))
+            part = np.zeros((n, min(LINK_COLUMNS, len(common) - start)), np.float32)
+            part[rows[a:b], at[a:b] - start] = 1
+            parts.append(part)
+        out += (parts[0] @ parts[1].T).astype(np.int64)
+    return out
+
+
+def link_counts(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(set_key, links): how many documents have another set that is similar enough.
+
+    nodes: set_key, n_shingles, copies (the documents that have the set) and component, for all sets
+    with links. sets: set_key and shingles, repeated or not.
+    """
+
+    def count(batches):
+        for table in whole_buckets(batches):
+            buckets = table["bucket"].to_numpy()
+            edges = np.flatnonzero(np.diff(buckets, prepend=buckets[0] - 1, append=buckets[-1] - 1))
+            keys, found = [], []
+            for a, b in zip(edges[:-1], edges[1:]):
+                rows = {r["set_key"]: r for r in table.slice(a, b - a).to_pylist()}
+                sides = [[r for r in rows.values() if r["second"] == second] for second in (False, True)]
+                left, right = sides if sides[1] else (sides[0], sides[0])
+                if not left:
+                    continue
+                x, y = ([np.frombuffer(r["shingles"], np.uint64) for r in side] for side in (left, right))
+                both = overlaps(x, y)
+                either = np.array([len(s) for s in x])[:, None] + np.array([len(s) for s in y]) - both
+                linked = 100 * both >= percent * either
+                if left is right:
+                    np.fill_diagonal(linked, False)
+                keys += [r["set_key"] for r in left]
+                found.append(linked @ np.array([r["copies"] for r in right], np.int64))
+                if left is not right:
+                    keys += [r["set_key"] for r in right]
+                    found.append(np.array([r["copies"] for r in left], np.int64) @ linked)
+            if keys:
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(np.concatenate(found))], names=["set_key", "links"])
+
+    # Every two blocks of a group meet in a bucket of their own, and so does each with itself.
+    blocks = nodes.groupBy("component").agg(F.greatest(
+        F.ceil(F.count("*") / LINK_TEXTS), F.ceil(F.sum("n_shingles") / LINK_TOKENS)).cast("int").alias("blocks"))
+    placed = nodes.join(blocks, "component").withColumn("mine", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
+    members = (placed.select("set_key", "copies", "component", "mine", "blocks").join(sets, "set_key")
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .select(F.xxhash64("component", F.least("mine", "other"), F.greatest("mine", "other")).alias("bucket"),
+                       (F.col("mine") > F.col("other")).alias("second"), "set_key", "copies", "shingles"))
+    return (members.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count, "set_key binary, links long")
+            .groupBy("set_key").agg(F.sum("links").alias("links")))
 
 
 def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -280,10 +368,12 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     its distinct `size`-word shingles, or the whole sequence if it has fewer words. Two texts link
     when 100 * intersection >= percent * union.
 
-    Returns one row per input row: doc_id, n_shingles and component_id, the smallest doc_id that
-    links lead to, the row's own included. Texts that are null or have no word have 0 shingles and
-    link with nothing. Rows with a null doc_id are returned with the component that their text has
-    among rows with an id, or null. Rows that share a doc_id count as one document.
+    Returns one row per input row: doc_id, n_shingles, component_id, the smallest doc_id that links
+    lead to, the row's own included, and n_links, the number of other documents that the text links
+    with. Texts that are null or have no word have 0 shingles and link with nothing. Rows with a null
+    doc_id are returned with the component and links that their set has among rows with an id, or
+    null. Rows that share a doc_id count as one document; if their texts differ, n_links counts each
+    distinct set of it.
     """
     use_small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
@@ -295,8 +385,9 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     index = stored(shingle_index(docs, shared, size, percent), "shingle_index")
 
     # Texts with equal sets are one node, named by the smallest id.
-    nodes = stored(index.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id")), "shingle_nodes")
-    entries = (index.select(F.col("doc_id").alias("id"), "signatures").join(nodes, "id", "left_semi")
+    nodes = stored(index.where("set_key is not null").groupBy("set_key").agg(
+        F.min("doc_id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.countDistinct("doc_id").alias("copies")), "shingle_nodes")
+    entries = (index.select(F.col("doc_id").alias("id"), "signatures").join(nodes.select("id"), "id", "left_semi")
                .select("id", F.explode("signatures").alias("signature")))
     crowded = entries.groupBy("signature").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
     members = entries.join(crowded, "signature").join(
@@ -311,7 +402,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
                 "id", "n_shingles", "bitmap", "bucket_size"), "shingle_buckets")
 
     first = _close(_promising(members.withColumn("group", F.col("id")), percent, SMALL_BUCKET), index, percent)
-    links = stored(_verified(stored(first, "link_candidates"), docs, size, percent), "links")
+    links, sets = _verified(stored(first, "link_candidates"), docs, size, percent)
     groups = components(links, "a", "b")
     # Second pass over the large buckets: every pair that the first links left in two groups.
     large = (members.where(F.col("bucket_size") > SMALL_BUCKET)
@@ -319,10 +410,14 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
              .withColumn("group", F.coalesce("group", "id")))
     more = stored(_close(_promising(large, percent, 1 << 62), index, percent), "link_candidates")
     if not more.isEmpty():
-        more = stored(_verified(more, docs, size, percent), "links")
+        more, more_sets = _verified(more, docs, size, percent)
         if not more.isEmpty():
-            groups = components(links.union(more), "a", "b")
-    named = (nodes.join(groups, nodes["id"] == groups["node"], "left")
-             .select("set_key", F.coalesce("component", "id").alias("component_id")))
+            groups, sets = components(links.union(more), "a", "b"), sets.union(more_sets)
+    grouped = nodes.join(groups, nodes["id"] == groups["node"]).select("set_key", "n_shingles", "copies", "component")
+    counted = link_counts(grouped, sets, percent)
+    named = (nodes.join(groups, nodes["id"] == groups["node"], "left").join(counted, "set_key", "left")
+             .select("set_key", F.coalesce("component", "id").alias("component_id"), (F.col("copies") + F.coalesce("links", F.lit(0))).alias("alike")))
+    others = F.col("alike") - F.col("doc_id").isNotNull().cast("long")
     return (index.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+                    F.when(F.col("component_id").isNotNull(), others).when(F.col("doc_id").isNotNull(), 0).alias("n_links")))

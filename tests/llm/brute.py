@@ -32,3 +32,8 @@ def components(texts: dict[int, str | None], size: int, percent: int) -> dict[in
                 x, y = root(a), root(b)
                 group[max(x, y)] = min(x, y)
     return {i: root(i) for i in texts}
+
+
+def link_counts(texts: dict[int, str | None], size: int, percent: int) -> dict[int, int]:
+    sets = {i: shingles(t, size) for i, t in texts.items()}
+    return {i: sum(i != k and bool(a) and 100 * len(a & b) >= percent * len(a | b) for k, b in sets.items()) for i, a in sets.items()}
