@@ -22,8 +22,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 CORE = 0.75
 STEPS = 4
 # Spread that is added to each statistic's own, so that one that is equal in most documents rejects
-# no slight change, and groups of a few documents have a covariance too.
-FLOORS = (0.05, 0.05, 0.03, 0.4, 0.4, 0.05, 0.12)
+# no slight change, and groups of a few documents have a covariance too. It is about the noise of a
+# share in a short text, 1 / (2 * sqrt(n)) on this scale: n is some 25 for lines and for repeated
+# passages, and some 70 for numbers.
+FLOORS = (0.05, 0.05, 0.03, 0.1, 0.1, 0.05, 0.06)
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

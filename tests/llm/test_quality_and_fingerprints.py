@@ -49,6 +49,24 @@ def test_junk_goes_and_clean_text_stays(spark):
     assert quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_one_unusual_statistic_is_enough(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(500)]
+    line = lambda: " ".join(rng.choices(words, k=12)).capitalize() + "."
+    clean = lambda: [line() for _ in range(rng.randint(10, 40))]
+    rows = [(i, "\n".join(clean()), "en", "s1", None) for i in range(300)]
+    # Made up: one slip that clean texts may have, a line twice or a year.
+    slips = [(1000, "\n".join([*(x := clean()), x[0]]), "en", "s1", None), (1001, "\n".join([*clean(), "In 2019 1"]), "en", "s1", None)]
+    lines = [(2000 + i, "\n".join(f"Menu\nMenu\n{x}" for x in clean()), "en", "s1", None) for i in range(5)]
+    lines += [(2010, "\n".join(["menu"] * 90 + [line() + line() for _ in range(10)]), "en", "s1", None)]
+    number = lambda m: "".join(rng.choices("0123456789", k=len(m[0]))) if rng.random() < 0.35 else m[0]
+    digits = [(3000 + i, re.sub("[a-j]+", number, "\n".join(clean())), "en", "s1", None) for i in range(5)]
+    got = {r.doc_id: r for r in quality_verdicts(spark.createDataFrame(rows + slips + lines + digits, SCHEMA)).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert not [i for i, *_ in lines + digits if got[i].kept]
+    assert got[1000].kept and got[1001].kept and sum(got[i].kept for i, *_ in rows) >= 297
+
+
 def test_fingerprints_estimate_overlap(spark):
     rng = random.Random(8)
     long = [str(rng.randint(0, 10_000)) for _ in range(6000)]
