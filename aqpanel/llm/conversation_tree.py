@@ -101,11 +101,10 @@ def conversation_trees(turns: DataFrame, tokenizer: str, sequence_tokens: int =
 
     said = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(said)).alias("said"))
-    # The first turns decide the place of a conversation; hashes keep the sort key short, and conv_id
-    # lets many equal conversations spread over several tasks.
-    key = F.transform(F.slice("said", 1, 8), lambda s: F.xxhash64(s["role"], s["text"]))
-    rest = F.xxhash64("said.role", "said.text")
-    ordered = whole.withColumn("key", key).withColumn("rest", rest).repartitionByRange("key", "rest", "conv_id").sortWithinPartitions("key", "rest", "conv_id")
+    # All turns decide the place of a conversation, so branches stay together however late they part.
+    # Hashes keep the sort key short, and conv_id lets many equal conversations spread over several tasks.
+    key = F.transform("said", lambda s: F.xxhash64(s["role"], s["text"]))
+    ordered = whole.withColumn("key", key).repartitionByRange("key", "conv_id").sortWithinPartitions("key", "conv_id")
     return ordered.select("conv_id", "said").mapInArrow(build, SEQUENCES)
 
 

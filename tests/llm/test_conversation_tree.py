@@ -47,3 +47,19 @@ def test_every_conversation_reads_back(spark):
     assert written < len(rows)  # shared turns are written once
     trees.unpersist()
     assert conversation_trees(turns.limit(0), tokenizer_file()).count() == 0
+
+
+def test_late_branches_are_written_once(spark):
+    turn = lambda k, name="": ("user" if k % 2 else "assistant", f"made-up turn {k} {name}")
+    said = {}
+    for conv in range(60):
+        branch = conv % 4
+        said[conv] = [*(turn(k) for k in range(11)), *(turn(k, f"branch {branch}") for k in range(11, 16)), turn(16, f"end {conv}")]
+    rows = [(conv, k, *t) for conv, turns in said.items() for k, t in enumerate(turns)]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        trees = conversation_trees(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), tokenizer_file()).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert sum(len(t.nodes) for t in trees) == len({tuple(turns[:k + 1]) for turns in said.values() for k in range(len(turns))})
