@@ -79,4 +79,18 @@ def test_fingerprints_estimate_overlap(spark):
     assert abs(got[0].near - 1 / 3) < 0.05 and got[0].inside == 1 and got[0].same_union
     assert (got[1].near, got[2].near, got[3].near, got[4].near) == (1, 1, 0, 0)
     assert got[2].x == [] and got[2].t == "" and len(got[0].t) == 16 * len(got[0].x)
-    assert 600 < len(got[0].x) < 900 and got[4].x == got[0].y
+    assert 1350 < len(got[0].x) < 1650 and got[4].x == got[0].y
+
+
+def test_short_texts_inside_long_ones(spark):
+    rng = random.Random(3)
+    long = [str(rng.randint(0, 10_000)) for _ in range(3000)]
+    rows = [(i, " ".join(long[i * 10:i * 10 + 5 + i % 10]), " ".join(long), f"other {i} words than those") for i in range(200)]
+    a, b, c = (fingerprint(F.col(x)) for x in "abc")
+    got = spark.createDataFrame(rows, "id long, a string, b string, c string").select(
+        containment(a, b).alias("inside"), containment(c, b).alias("outside"), (merged(a, b) == b).alias("same_union"),
+        (merged(a, a) == a).alias("same_alone"), (merged(a, fingerprint(F.lit(""))) == a).alias("same_with_none")).collect()
+    named = spark.createDataFrame(rows[:9], "id long, a string, b string, c string").select(a.alias("a"), b.alias("b"))
+    assert named.select(as_text(F.col("b")).alias("b"), containment(F.col("a"), F.col("b")).alias("inside")).where("inside < 1").count() == 0
+    assert {r.inside for r in got} == {1, None} and {r.outside for r in got} == {0, None}
+    assert all(r.same_union and r.same_alone and r.same_with_none for r in got)
