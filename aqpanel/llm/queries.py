@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aqpanel.llm.centroids import cluster
+from aqpanel.llm.importance import resample
 from aqpanel.llm.jaccard_join import jaccard_components
 from aqpanel.llm.language_id import fold, identify
 from aqpanel.llm.language_model import score_texts
@@ -14,6 +16,8 @@ from aqpanel.llm.quality import quality_verdicts
 from aqpanel.llm.secret_scan import find_secrets
 from aqpanel.llm.sharding import place
 from aqpanel.llm.storage import documents
+from aqpanel.llm.toxicity import learn, score_toxicity
+from aqpanel.tables import read_table
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,3 +76,23 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 10) == 0
     scores = score_texts(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four of five folds of the labelled ones."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = learn(docs.where(~held_out), read_table(spark, tables_dir, "labels"))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_terms", "n_quoted")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draws 5% of the documents with 20 words or more, by how much they resemble the benchmark texts."""
+    drawn = resample(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"), percent=5, least_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding: 16 centroids, moved three times."""
+    return cluster(read_table(spark, tables_dir, "embeddings"), clusters=16, rounds=3, size=64, seed=1)
