@@ -25,8 +25,8 @@ from aqpanel.llm.storage import stored, use_small_batches
 
 # At most about so many labelled documents of each kind are learned from.
 EXAMPLES = 10_000
-# A term stands after at least so many different words, in as many toxic documents, and its share among
-# toxic documents is at least LIFT times that among others.
+# A term is in at least so many toxic documents, and its share among them is at least LIFT times that
+# among others.
 SUPPORT = 8
 LIFT = 30.0
 TERMS = 500
@@ -203,25 +203,29 @@ def _examples(docs: DataFrame, labels: DataFrame, per_kind: int) -> tuple[DataFr
 def learn_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
     """Words and beginnings of words that mark toxic documents; see SUPPORT and LIFT.
 
-    Copies of one document count once, since the word before a term is the same in all of them.
+    A word after one and the same other word counts for one document only: copies of a text add nothing.
     """
     words = F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")
     beginnings = F.expr(
         f"transform(sequence({SHORTEST}, greatest({SHORTEST}, least(length(word) + 1, {LONGEST}))), n -> left(concat(word, '{END}'), n))")
+    long_enough = F.length("word") >= SHORTEST
+    clean = stored(examples.where("NOT toxic").select(F.explode(F.array_distinct(words)).alias("word")).where(long_enough)
+                   .groupBy("word").count(), "clean_words")
+    # What is common in clean documents can't reach the lift, nor can its beginnings. There are at most
+    # LIFT times as many such words as a clean document has different ones on average.
+    common = clean.where(F.col("count") > n_clean / LIFT).select("word")
     in_toxic = (examples.where("toxic").select("doc_id", words.alias("w"))
                 .select("doc_id", F.explode(F.expr("transform(w, (x, i) -> struct(x AS word, if(i > 0, w[i - 1], '') AS before))")).alias("p"))
-                .select("doc_id", "p.word", "p.before").where(F.length("word") >= SHORTEST).distinct()
-                .select("doc_id", "before", F.explode(beginnings).alias("term")))
-    support = (in_toxic.groupBy("term").agg(F.countDistinct("before").alias("contexts"), F.countDistinct("doc_id").alias("docs"))
-               .select("term", F.least("contexts", "docs").alias("support"), "contexts").where(F.col("support") >= SUPPORT))
-    support = stored(support, "term_support")
-    in_clean = (examples.where("NOT toxic").select(F.explode(F.array_distinct(words)).alias("word")).where(F.length("word") >= SHORTEST)
-                .groupBy("word").count().select("count", F.explode(beginnings).alias("term")).groupBy("term").agg(F.sum("count").alias("clean")))
+                .select("doc_id", "p.word", "p.before").where(long_enough).join(F.broadcast(common), "word", "left_anti")
+                .groupBy("word", "before").agg(F.min("doc_id").alias("doc_id")).select("word", "doc_id").distinct())
+    support = stored(in_toxic.select("doc_id", F.explode(beginnings).alias("term")).groupBy("term")
+                     .agg(F.countDistinct("doc_id").alias("support")).where(F.col("support") >= SUPPORT), "term_support")
+    in_clean = clean.select("count", F.explode(beginnings).alias("term")).join(support, "term", "left_semi").groupBy("term").agg(F.sum("count").alias("clean"))
     lift = (F.col("support") / max(n_toxic, 1)) / ((F.coalesce("clean", F.lit(0)) + 0.5) / max(n_clean, 1))
     # The strongest beginnings and words; longer forms of one term are among them.
     found = (support.join(in_clean, "term", "left").where(lift >= LIFT).orderBy(F.desc("support"), "term")
              .limit(TERMS * LONGEST).collect())
-    contexts = {r.term: r.contexts for r in found}
+    contexts = {r.term: r.support for r in found}
     terms: dict[str, None] = {}
     for r in found:
         term = r.term
