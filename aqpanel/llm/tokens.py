@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import sys
 import unicodedata
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,9 @@ LETTER, NUMBER, SPACE, OTHER = range(4)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 BLOCK_CHARS = 1 << 17
-# Pieces remembered per task before starting afresh.
-REMEMBERED = 1 << 18
+# Pieces are remembered in so many slots by their hash, until a task has encoded so many new ones.
+SLOTS = 1 << 20
+REMEMBERED = 1 << 20
 
 
 def character_classes() -> np.ndarray:
@@ -74,23 +76,31 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.sizes, self.firsts, self.ids, self.used = np.zeros(1 << 12, np.int64), np.zeros(1 << 12, np.int64), np.zeros(1 << 14, np.uint32), 0
+        self.slots, self.holds = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int32)
+        self.sizes, self.firsts = np.zeros(1 << 12, np.int32), np.zeros(1 << 12, np.int64)
+        self.ids, self.pieces, self.used = np.zeros(1 << 14, np.uint32), 0, 0
 
-    def _learn(self, keys: list[int], pieces: list[str]) -> None:
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> np.ndarray:
+        """Encode new pieces and remember them; returns their numbers."""
         encoded = [e.ids for k in range(0, len(pieces), 4096) for e in self.tokenizer.encode_batch(pieces[k:k + 4096], add_special_tokens=False)]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
-        n = len(self.known)
+        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
+        n = self.pieces
         while len(self.sizes) < n + len(keys):
             self.sizes, self.firsts = np.concatenate([self.sizes] * 2), np.concatenate([self.firsts] * 2)
         while len(self.ids) < self.used + len(flat):
             self.ids = np.concatenate([self.ids] * 2)
-        self.sizes[n:n + len(keys)] = sizes
-        self.firsts[n:n + len(keys)] = self.used + np.cumsum(sizes) - sizes
+        numbers = np.arange(n, n + len(keys))
+        self.sizes[numbers] = sizes
+        self.firsts[numbers] = self.used + np.cumsum(sizes) - sizes
         self.ids[self.used:self.used + len(flat)] = flat
         self.used += len(flat)
-        self.known.update(zip(keys, range(n, n + len(keys))))
+        self.pieces += len(keys)
+        # Of pieces with one slot the last stays; others are encoded again when they return.
+        at = keys & np.uint64(SLOTS - 1)
+        self.holds[at] = numbers
+        self.slots[at] = keys[self.holds[at] - n]
+        return numbers
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's first position with the end at last."""
@@ -108,15 +118,15 @@ class Encoder:
         sums = np.zeros(len(chars) + 1, np.uint64)
         np.cumsum(mix(chars.astype(np.uint64) + np.uint64(1)) * self.up[:len(chars)], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
-        unique, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
+        if self.pieces > REMEMBERED:
             self._forget()
-        keys = unique.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        if new:
-            a, b = starts[at[new]].tolist(), ends[at[new]].tolist()
-            self._learn([keys[k] for k in new], [joined[x:y] for x, y in zip(a, b)])
-        piece = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[inverse]
+        at = hashes & np.uint64(SLOTS - 1)
+        piece = self.holds[at].astype(np.int64)
+        new = np.flatnonzero(self.slots[at] != hashes)
+        if len(new):
+            keys, first, inverse = np.unique(hashes[new], return_index=True, return_inverse=True)
+            a, b = starts[new[first]].tolist(), ends[new[first]].tolist()
+            piece[new] = self._learn(keys, [joined[x:y] for x, y in zip(a, b)])[inverse]
         sizes = self.sizes[piece]
         total = np.zeros(len(sizes) + 1, np.int64)
         np.cumsum(sizes, out=total[1:])
