@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 65_536
 
 TURN = "### "
-CLOSE = "</turn>"
+# The mark begins with a line break, so that a backslash at the end of a text can't seem to escape it.
+CLOSE = "\n</turn>\n"
 # Anything in a text that could be read as a mark, or as an escaped one, gets one backslash more.
 _MARK = re.compile(r"\\*(?:### |</turn>)")
 _ESCAPED = re.compile(r"\\(\\*(?:### |</turn>))")
@@ -34,9 +35,18 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
+def escape_role(role: str) -> str:
+    """A role on one line."""
+    return role.replace("\\", "\\\\").replace("\n", "\\n")
+
+
+def unescape_role(role: str) -> str:
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], role)
+
+
 def format_turn(role: str, text: str) -> tuple[str, str, str]:
     """Opening, body and close; a mark is what is not preceded by a backslash."""
-    return f"{TURN}{escape(role)}:\n", escape(text), f"{CLOSE}\n"
+    return f"{TURN}{escape_role(role)}:\n", escape(text), CLOSE
 
 
 NODE = "struct<role:string,parent:int,start:int,body_start:int,body_end:int,end:int,position:int>"
@@ -132,7 +142,7 @@ def read_back(sequences: DataFrame, tokenizer: str, loss_role: str = "assistant"
     turn), loss_chars and loss_sha256 (the texts of `loss_role`, joined), formatted_chars (characters of
     the formatted conversation). Digests are lower-case hex of UTF-8.
     """
-    turn_pattern = re.compile(r"### (.*?):\n(.*?)(?<!\\)</turn>\n", re.DOTALL)
+    turn_pattern = re.compile(r"### ([^\n]*):\n(.*?)\n</turn>\n", re.DOTALL)
 
     def read(batches):
         from tokenizers import Tokenizer
@@ -149,7 +159,7 @@ def read_back(sequences: DataFrame, tokenizer: str, loss_role: str = "assistant"
                         path.append(node)
                         node = nodes[node]["parent"]
                     formatted = "".join(texts[n] for n in reversed(path))
-                    turns = [(unescape(m[1]), unescape(m[2])) for m in turn_pattern.finditer(formatted)]
+                    turns = [(unescape_role(m[1]), unescape(m[2])) for m in turn_pattern.finditer(formatted)]
                     masked = [unescape(t) for t in decoder.decode_batch(
                         [ids[nodes[n]["body_start"]:nodes[n]["body_end"]] for n in reversed(path) if nodes[n]["role"] == loss_role],
                         skip_special_tokens=False)]

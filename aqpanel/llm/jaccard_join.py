@@ -35,7 +35,7 @@ from aqpanel.llm.words import TextReader, mix, shingle_sets
 FREQUENT_COUNT = 64
 FREQUENT_SHARE = 20
 # Tokens counted together before those seen once are let go.
-COUNT_BLOCK = 1 << 22
+COUNT_BLOCK = 1 << 21
 # Counts handed back to Spark at a time.
 COUNT_ROWS = 1 << 16
 BITMAP_BITS = 512
@@ -43,6 +43,8 @@ BITMAP_BITS = 512
 BUCKET_BLOCK = 1024
 # In buckets of up to so many texts every promising pair is passed on at once.
 SMALL_BUCKET = 32
+# Sets with at least this part of all documents are matched without moving the documents.
+COMMON = 1000
 # To count links, a group is cut into blocks of about so many texts, and of so many tokens, at most.
 LINK_TEXTS = 512
 LINK_TOKENS = 1 << 20
@@ -66,7 +68,7 @@ def repeated(tokens: np.ndarray):
 def frequent_tokens(docs: DataFrame, size: int) -> DataFrame:
     """(token, n) of the shingles found in many of the corpus's texts, with their counts.
 
-    Counts leave out tokens seen once in a block of 2^22, which changes the order of tokens a
+    Counts leave out tokens seen once in a block of 2^21, which changes the order of tokens a
     little but no result.
     """
     block = COUNT_BLOCK
@@ -361,7 +363,7 @@ def link_counts(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .groupBy("set_key").agg(F.sum("links").alias("links")))
 
 
-def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
     """Texts linked by similar word shingles, and the groups that the links form.
 
     docs: doc_id (integer) and text; other columns are ignored. A-Z count as a-z. A text's set has
@@ -373,7 +375,8 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     with. Texts that are null or have no word have 0 shingles and link with nothing. Rows with a null
     doc_id are returned with the component and links that their set has among rows with an id, or
     null. Rows that share a doc_id count as one document; if their texts differ, n_links counts each
-    distinct set of it.
+    distinct set of it. Without `count_links` there is no n_links, and links inside a group that is
+    already known are not looked for.
     """
     use_small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
@@ -413,11 +416,19 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
         more, more_sets = _verified(more, docs, size, percent)
         if not more.isEmpty():
             groups, sets = components(links.union(more), "a", "b"), sets.union(more_sets)
-    grouped = nodes.join(groups, nodes["id"] == groups["node"]).select("set_key", "n_shingles", "copies", "component")
-    counted = link_counts(grouped, sets, percent)
-    named = (nodes.join(groups, nodes["id"] == groups["node"], "left").join(counted, "set_key", "left")
-             .select("set_key", F.coalesce("component", "id").alias("component_id"), (F.col("copies") + F.coalesce("links", F.lit(0))).alias("alike")))
+    named = nodes.join(groups, nodes["id"] == groups["node"], "left")
+    if count_links:
+        named = named.join(link_counts(named.where("component IS NOT NULL").select("set_key", "n_shingles", "copies", "component"), sets, percent), "set_key", "left")
+        named = named.withColumn("alike", F.col("copies") + F.coalesce("links", F.lit(0)))
+    found = ["alike"] if count_links else []
+    named = stored(named.select("set_key", "copies", F.coalesce("component", "id").alias("component_id"), *found), "shingle_groups")
+    rows = index.select("doc_id", "n_shingles", "set_key")
+    # Sets with more than the COMMON-th part of all documents are fewer than COMMON, so they are broadcast;
+    # their rows, and those without a set, stay where they are.
+    often = F.col("copies") > rows.count() / COMMON
+    here = rows.join(F.broadcast(named.where(often)), "set_key", "left")
+    away = here.where("set_key IS NOT NULL AND copies IS NULL").select(*rows.columns).join(named.where(~often), "set_key", "left")
+    placed = here.where("set_key IS NULL OR copies IS NOT NULL").unionByName(away)
     others = F.col("alike") - F.col("doc_id").isNotNull().cast("long")
-    return (index.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-                    F.when(F.col("component_id").isNotNull(), others).when(F.col("doc_id").isNotNull(), 0).alias("n_links")))
+    links = [F.when(F.col("component_id").isNotNull(), others).when(F.col("doc_id").isNotNull(), 0).alias("n_links")] if count_links else []
+    return placed.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), *links)

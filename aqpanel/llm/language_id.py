@@ -8,6 +8,7 @@ is the one with the most expected words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,7 @@ RUN = 128
 # Bytes of text labelled at a time.
 BLOCK_BYTES = 1 << 18
 UNKNOWN = "und"
+LABELS = "lang_pred string, score double, lang_words map<string, double>"
 
 
 def word_features(block: Block, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -207,34 +209,37 @@ def identify(docs: DataFrame, labelled: DataFrame, each: int = SAMPLE) -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(model and (model.labels, model.weights.astype(np.float32), model.transition, model.start))
     docs = docs.drop("lang_pred", "score", "lang_words")
 
-    def label(batches):
+    # Only texts go to Python and only results come back; other columns stay with the executor.
+    @F.arrow_udf(LABELS)
+    def label(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = TextReader(lower=True)
         trained = shared.value and Model(*shared.value)
-        for batch in batches:
-            # Results leave block by block, so a task never holds a whole batch twice.
-            for block in reader.blocks(batch.column("text"), BLOCK_BYTES) if trained else ():
+        for texts in columns:
+            # Results leave block by block, so a task never holds those of a whole batch.
+            for block in reader.blocks(texts, BLOCK_BYTES) if trained else ():
                 sizes = np.diff(block.firsts)
                 unique, at, inverse = np.unique(reader.words(block), return_index=True, return_inverse=True)
                 p = marginals(trained.scores(*word_features(block, at))[inverse].astype(float), sizes, trained.transition, trained.start)
                 total = np.zeros((len(p) + 1, len(trained.labels)))
                 np.cumsum(p, axis=0, out=total[1:])
                 expected = total[block.firsts[1:]] - total[block.firsts[:-1]]
-                yield labelled_rows(
-                    batch.slice(block.first, len(block)), [trained.labels[i] for i in expected.argmax(axis=1)],
-                    expected.max(axis=1) / np.maximum(sizes, 1), [list(zip(trained.labels, e)) for e in expected.tolist()])
+                yield found([trained.labels[i] for i in expected.argmax(axis=1)],
+                            expected.max(axis=1) / np.maximum(sizes, 1), [list(zip(trained.labels, e)) for e in expected.tolist()])
             if not trained:
-                yield labelled_rows(batch, [UNKNOWN] * len(batch), [0.0] * len(batch), [[]] * len(batch))
+                yield found([UNKNOWN] * len(texts), [0.0] * len(texts), [[]] * len(texts))
 
-    def labelled_rows(rows, names, scores, words):
-        return pa.RecordBatch.from_arrays([
-            *rows.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(words, pa.map_(pa.string(), pa.float64()))],
-            names=[*rows.schema.names, "lang_pred", "score", "lang_words"])
+    def found(names, scores, words):
+        return pa.StructArray.from_arrays(
+            [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(words, pa.map_(pa.string(), pa.float64()))],
+            names=["lang_pred", "score", "lang_words"])
 
-    schema = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.create_map(F.lit(""), F.lit(0.0)).alias("lang_words")).schema
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.mapInArrow(label, schema).withColumns({
-        "lang_pred": F.when(has_letter, F.col("lang_pred")).otherwise(UNKNOWN),
-        "score": F.when(has_letter, F.least("score", F.lit(1.0))).otherwise(0.0)})
+    # Not deterministic as far as Spark is told, so that a filter on the result doesn't label texts twice.
+    return docs.withColumn("__found", label.asNondeterministic()("text")).select(
+        *[f"`{c}`" for c in docs.columns],
+        F.when(has_letter, F.col("__found.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
+        F.when(has_letter, F.least("__found.score", F.lit(1.0))).otherwise(0.0).alias("score"),
+        F.col("__found.lang_words").alias("lang_words"))
 
 
 def fold(doc_id: Column, folds: int) -> Column:

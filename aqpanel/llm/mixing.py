@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqpanel.llm.storage import stored
+from aqpanel.runtime import join_lookup
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -46,6 +47,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], percent: int, mos
     )
 
 
+def copies(seed: int, doc_id: Column, rate: Column) -> Column:
+    """floor(rate), and one more with the rate's fraction as probability, by a hash of doc_id and `seed`."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), doc_id), F.lit(1 << 52)) / float(1 << 52)
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), percent: int = 150, most: int = 2,
                 seed: int = 17) -> DataFrame:
     """How often the mix takes each document.
@@ -61,20 +68,22 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), percent:
     """
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document_sizes")
     targets = source_targets(sizes, weights, percent, most)
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) / float(1 << 52)
-    whole = F.floor("rate")
     return (
         sizes.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
         .select("doc_id", "size", "d.source", "source_size", "target",
-                (whole + (draw < F.col("rate") - whole).cast("long")).alias("copies"))
+                copies(seed, F.col("doc_id"), F.col("rate")).alias("copies"))
     )
 
 
-def take_copies(docs: DataFrame, **mixing) -> DataFrame:
+def take_copies(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), percent: int = 150, most: int = 2,
+                seed: int = 17) -> DataFrame:
     """The mix itself: every row of `docs`, all its columns, as often as `mix_sources` takes it.
 
-    doc_id must be unique. Rows with a null doc_id can't be matched with their draw and are left out.
+    Only the sources' rates are joined to the documents. Rows with a null doc_id draw by their text.
     """
-    taken = mix_sources(docs, **mixing).where("copies > 0").select("doc_id", F.col("copies").alias("__copies"))
-    return (docs.join(taken, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    sizes = docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("size"))
+    rates = stored(source_targets(sizes, weights, percent, most).select(F.col("source").alias("__source"), F.col("rate").alias("__rate")), "source_rates")
+    times = copies(seed, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), F.col("__rate"))
+    return (join_lookup(docs, rates, F.col("source").eqNullSafe(F.col("__source")))
+            .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), times.cast("int"))))
             .select(*[f"`{c}`" for c in docs.columns]))

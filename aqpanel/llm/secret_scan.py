@@ -47,7 +47,8 @@ RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 24),
     Rule("google", r"AIza[A-Za-z0-9_-]+", 39),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]+", 24),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
+    # It starts where a token starts; otherwise every part of a long run would be tried in turn.
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*"),
 )
 

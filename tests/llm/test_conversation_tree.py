@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
-from aqpanel.llm.conversation_tree import attention, conversation_trees, escape, read_back, unescape
+from aqpanel.llm.conversation_tree import attention, conversation_trees, escape, escape_role, read_back, unescape, unescape_role
 from aqpanel.llm.packing import tokenizer_file
 
 PARTS = ["### ", "</turn>", "\\", "\n", "user:", "hi", " ", "é", "\U0001F600", "###", "### assistant:\n"]
@@ -16,6 +16,7 @@ def test_escaping_is_reversible():
     for _ in range(3000):
         text = "".join(rng.choices(PARTS, k=rng.randint(0, 8)))
         assert unescape(escape(text)) == text
+        assert unescape_role(escape_role(text)) == text and "\n" not in escape_role(text)
 
 
 def test_every_conversation_reads_back(spark):
@@ -49,6 +50,17 @@ def test_every_conversation_reads_back(spark):
     assert conversation_trees(turns.limit(0), tokenizer_file()).count() == 0
 
 
+def test_backslashes_before_the_closing_mark(spark):
+    texts = ["\\" * n + end for n in range(4) for end in ("", "\n", "</turn>", "\n</turn>")]
+    roles = ["user", "a:\nb", "x\\", "### y"]
+    rows = [(1, k, roles[k % 4], text) for k, text in enumerate(texts)]
+    trees = conversation_trees(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), tokenizer_file())
+    got = read_back(trees, tokenizer_file(), loss_role="x\\").first()
+    digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
+    assert (got.n_turns, got.turns_sha256) == (len(rows), digest("".join(f"{r}\n{t}\n" for _, _, r, t in rows)))
+    assert got.loss_sha256 == digest("".join(t for _, _, r, t in rows if r == "x\\"))
+
+
 def test_late_branches_are_written_once(spark):
     turn = lambda k, name="": ("user" if k % 2 else "assistant", f"made-up turn {k} {name}")
     said = {}

@@ -45,7 +45,8 @@ def test_junk_goes_and_clean_text_stays(spark):
     assert len(got) == len(rows + junk + short) + 2
     kept = {r.doc_id for r in got if r.kept}
     assert len(kept & {r[0] for r in rows}) >= 297 and not kept & {r[0] for r in junk + short}
-    assert {r.doc_id for r in got if r.base_failed} == {2000, 2001, 2002}
+    counts = {i: expected_counts(text) for i, text, *_ in rows + junk + short}
+    assert {r.doc_id for r in got if r.base_failed} == {i for i, (n, *_, repeated) in counts.items() if n < 50 or 2 * repeated > n}
     assert quality_verdicts(docs.limit(0)).count() == 0
 
 

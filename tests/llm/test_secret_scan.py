@@ -23,6 +23,19 @@ def expected(text):
     return [(RULES[k].kind, a, b) for a, k, b in sorted(found)]
 
 
+def masked(text, spans):
+    """Every stretch of characters that spans cover becomes one mask; spans that only touch stay apart."""
+    merged = []
+    for _, start, end in spans:
+        if merged and start < merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    for start, end in reversed(merged):
+        text = text[:start] + "[secret]" + text[end:]
+    return text
+
+
 def test_same_spans_as_a_full_scan(spark):
     rng = random.Random(2)
     texts = ["".join(rng.choices(PARTS, k=rng.randint(0, 9))) for _ in range(1500)] + [None, "", "x" * 300_000 + " token=abcdef"]
@@ -31,12 +44,7 @@ def test_same_spans_as_a_full_scan(spark):
     assert got == {i: expected(t) for i, t in enumerate(texts)}
     clean = redact(docs)
     assert clean.columns == ["doc_id", "text"]
-    for r in clean.collect():
-        assert (r.text is None) == (texts[r.doc_id] is None)
-        if not got[r.doc_id]:
-            assert r.text == texts[r.doc_id]
-        else:
-            assert "[secret]" in r.text and not any(texts[r.doc_id][a:b] in r.text for _, a, b in got[r.doc_id])
+    assert {r.doc_id: r.text for r in clean.collect()} == {i: masked(t, got[i]) for i, t in enumerate(texts)}
     assert find_secrets(docs.limit(0)).count() == 0
 
 
@@ -45,3 +53,9 @@ def test_queries_name_what_a_match_must_contain():
     assert query("[0-9a-f]+") == ANY and query("ab") == ANY and query("(abc)?") == ANY and query("abc|x") == ANY
     assert query("AKIA[A-Z]+") == ("and", [("or", [("and", ["aki", "kia"])])])
     assert query("x(abc|bcd)[0-9]*") == ("and", [("or", [("and", ["abc", "xab"]), ("and", ["bcd", "xbc"])])])
+
+
+def test_a_long_run_without_a_secret_takes_linear_time(spark):
+    docs = spark.createDataFrame([(1, "eyJ" * 400_000), (2, "eyJ" * 400_000 + ".eyJab.cd")], "doc_id long, text string")
+    got = {r.doc_id: [tuple(s) for s in r.secrets] for r in find_secrets(docs).collect()}
+    assert got == {1: [], 2: [("web_token", 0, 1_200_009)]}
