@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one written stage after another.
 
 Every stage takes the documents that the stage before it kept, with the columns doc_id, text, lang,
-source and n_chars. doc_id is unique and not null at the start; other columns may hold nulls.
+source and n_chars. Any column may hold nulls, and different documents may share a doc_id: each of them
+is judged on its own.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from aqpanel.llm.mixing import take_copies
 from aqpanel.llm.packing import pack, tokenized_pieces, tokenizer_file
 from aqpanel.llm.secret_scan import redact
 from aqpanel.llm.storage import documents, stored
+from aqpanel.runtime import join_lookup
 
 # Share of a text's words that its main language must have at least.
 CLEAR_LANGUAGE = 0.4
@@ -29,10 +31,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return clear.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+def with_own_keys(docs: DataFrame) -> DataFrame:
+    """`docs` with a column __key: the doc_id, or a hash of id and text where the id is null or repeated."""
+    unclear = stored(docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+                     .select(F.col("doc_id").alias("__id"), F.lit(True).alias("__unclear")), "unclear_ids")
+    return join_lookup(docs, unclear, F.col("doc_id").eqNullSafe(F.col("__id")), "left").select(
+        *docs.columns, F.when(F.col("__unclear"), F.xxhash64(F.lit("key"), "doc_id", "text")).otherwise(F.col("doc_id")).alias("__key"))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group linked by similar five-word shingles."""
-    first = jaccard_components(docs, size=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keeps one document of each group linked by similar five-word shingles, the one with the smallest id if ids are unique."""
+    keyed = with_own_keys(docs)
+    groups = jaccard_components(keyed.select(F.col("__key").alias("doc_id"), "text"), size=5, percent=80, count_links=False)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__key"))
+    return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
