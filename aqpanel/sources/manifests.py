@@ -22,10 +22,11 @@ def manifest_scan(manifests: DataFrame) -> DataFrame:
     not a JSON object of entries, instead of silently yielding no rows.
     """
     body = F.regexp_replace(F.col("body"), "^\ufeff", "")
-    # The parser takes a blank body for no object and stops reading at the end of the first one.
-    checked = F.when(body.rlike(r"(?s)\A\s*\{.*\}\s*\z"), body).otherwise(
-        F.raise_error(F.lit("a manifest's body is not a JSON object")))
-    parsed = F.from_json(checked, MANIFEST_SCHEMA, {"mode": "FAILFAST"})
+    # The parser stops at the end of the first value. In a list with one more element after it, the body
+    # is read to its end, and there are two elements only if it is one value.
+    objects = F.from_json(F.concat(F.lit("["), body, F.lit(", {}]")), f"array<{MANIFEST_SCHEMA}>", {"mode": "FAILFAST"})
+    whole = (F.size(objects) == 2) & objects[0].isNotNull() & body.rlike(r"(?s)\A\s*\{.*\}\s*\z")
+    parsed = F.when(whole, objects[0]).otherwise(F.raise_error(F.lit("a manifest's body is not one JSON object")))
     return (
         manifests.select("manifest_id", "delivered_at", F.explode(parsed).alias("entry_key", "e"))
         .select(
