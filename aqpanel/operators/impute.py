@@ -24,9 +24,17 @@ def _running_last(col: str, w) -> F.Column:
 
 
 def forward_fill(df: DataFrame, features, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Carry the last value forward, without limit, inside one series and one split."""
-    w = series_window(cfg, cfg.split_col)
-    return df.withColumns({c: _running_last(c, w) for c in features})
+    """Carry the last value forward, without limit, inside one series and one split.
+
+    Series cut into segments carry on from their earlier segments of the same split.
+    """
+    if SEGMENT not in df.columns:
+        w = series_window(cfg, cfg.split_col)
+        return df.withColumns({c: _running_last(c, w) for c in features})
+    w = segment_window(cfg, cfg.split_col)
+    carries = segment_carries(df, features, cfg, extra_keys=(cfg.split_col,))
+    joined = join_lookup(df, carries, [cfg.key, cfg.split_col, SEGMENT], "left")
+    return joined.withColumns({c: F.coalesce(_running_last(c, w), F.col(f"_pre{i}")) for i, c in enumerate(features)}).select(*[f"`{c}`" for c in df.columns])
 
 
 def backward_fill(df: DataFrame, features, cfg: PanelConfig = DEFAULT_CONFIG,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aqpanel.config import DEFAULT_CONFIG, PanelConfig
+from aqpanel.runtime import join_lookup, reuse
 
 
 def order_columns(cfg: PanelConfig = DEFAULT_CONFIG, descending: bool = False) -> list[Column]:
@@ -24,13 +25,16 @@ def sort_panel(panel: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame
 
     Order: time ascending, NULL times after all dated rows, then the tiebreak columns; strings
     compare by code point. Sorting the whole panel by (key, pos) gives the panel in series order.
-    Oversized series are numbered segment by segment (see operators.segments).
-    """
-    from aqpanel.operators.segments import positions
-
-    return positions(panel, cfg, "pos")
 
-
-def sorted_panel(panel: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The panel globally ordered by key, then series order (a range-partitioned sort)."""
-    return panel.orderBy(F.col(cfg.key).asc(), *order_columns(cfg))
+    The panel is cut into ranges of that order, so a series of any length is spread over tasks. Rows are
+    numbered within their range and series, on top of the series' rows in earlier ranges.
+    """
+    ranged = panel.repartitionByRange(F.col(cfg.key).asc(), *order_columns(cfg))
+    placed = reuse(ranged.withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy(cfg.key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy(cfg.key, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(F.col(cfg.key).alias("_key"), F.col("_range").alias("_r"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    local = F.row_number().over(Window.partitionBy(cfg.key, "_range").orderBy(*order_columns(cfg)))
+    same = F.col(cfg.key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_r"))
+    return join_lookup(placed.withColumn("_local", local), offsets, same).select(
+        *[f"`{c}`" for c in panel.columns], (F.col("_local") + F.col("_before")).cast("int").alias("pos"))

@@ -9,6 +9,7 @@ Every function takes a SparkSession and the folder that holds the `manifests`, `
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from aqpanel.operators.impute import constant_fill as fill_constants
 from aqpanel.operators.impute import fill_both_ways, train_median as fit_medians
 from aqpanel.operators.impute import forward_fill as carry_forward
 from aqpanel.operators.order import sort_panel as add_position
+from aqpanel.operators.segments import windowed
 from aqpanel.operators.scale import normalize_splits as normalize
 from aqpanel.operators.scale import scaler_fit as fit_scaler
 from aqpanel.operators.scale import scaler_transform as scale_columns
@@ -38,6 +40,7 @@ from aqpanel.runtime import fresh_dir, reuse, stable_dir
 from aqpanel.sinks.csv_output import partition_counts, read_partitioned_csv, write_partitioned_csv
 from aqpanel.sinks.csv_output import refresh_changed_partitions as refresh_output
 from aqpanel.sinks.params import read_params, write_params
+from aqpanel.sinks.series_table import write_series_table
 from aqpanel.sources import archives as arch
 from aqpanel.sources import manifests as man
 from aqpanel.sources import readings as rd
@@ -68,17 +71,17 @@ def _entries(spark, d):
     return man.listed_entries(_manifests(spark, d))
 
 
-def _delivered(spark, d):
-    return rd.delivered_rows(_readings(spark, d), _archives(spark, d))
+def _delivered(spark, d, columns=rd.TEXT_COLUMNS):
+    return rd.delivered_rows(_readings(spark, d), _archives(spark, d), columns)
 
 
-def _panel(spark, d, manifests: DataFrame | None = None):
+def _panel(spark, d, manifests: DataFrame | None = None, columns=rd.TEXT_COLUMNS):
     m = manifests if manifests is not None else _manifests(spark, d)
-    return rd.load_panel(m, _readings(spark, d), _archives(spark, d))
+    return rd.load_panel(m, _readings(spark, d), _archives(spark, d), columns)
 
 
-def _coerced(spark, d):
-    return rd.coerce_measures(_panel(spark, d))
+def _coerced(spark, d, measures=MEASURES):
+    return rd.coerce_measures(_panel(spark, d, columns=("Date", *measures)), measures)
 
 
 def _split(spark, d):
@@ -140,7 +143,7 @@ def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attach_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered rows of listed files tagged with the region of their latest listing."""
     listing = man.latest_listing(_entries(spark, tables_dir))
-    return rd.attach_metadata(_delivered(spark, tables_dir), listing).select("file_name", "line_no", "region")
+    return rd.attach_metadata(_delivered(spark, tables_dir, ()), listing).select("file_name", "line_no", "region")
 
 
 def load_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,13 +181,13 @@ def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day of week (Monday 0), month and quarter of every dated panel row."""
-    p = _panel(spark, tables_dir).where(F.col("Date").isNotNull())
+    p = _panel(spark, tables_dir, columns=("Date",)).where(F.col("Date").isNotNull())
     return p.select("file_name", "line_no", "Date", *[c.alias(n) for n, c in calendar_columns("Date").items()])
 
 
 def cyclical_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sine and cosine of day of week and month for every dated panel row."""
-    p = _panel(spark, tables_dir).where(F.col("Date").isNotNull())
+    p = _panel(spark, tables_dir, columns=("Date",)).where(F.col("Date").isNotNull())
     parts = calendar_columns("Date")
     enc = cyclical_columns(parts["day_of_week"], parts["month"])
     return p.select("file_name", "line_no", *[c.alias(n) for n, c in enc.items()])
@@ -195,7 +198,7 @@ def cyclical_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each panel row's position in its station's date order."""
-    return add_position(_panel(spark, tables_dir), CFG).select("file_name", "line_no", "station_id", "Date", "pos")
+    return add_position(_panel(spark, tables_dir, columns=("Date",)), CFG).select("file_name", "line_no", "station_id", "Date", "pos")
 
 
 def populated_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,43 +208,46 @@ def populated_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station ids of the panel with their row counts."""
-    return _panel(spark, tables_dir).groupBy("station_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    return _panel(spark, tables_dir, columns=()).groupBy("station_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def feature_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature columns to impute and scale, with their position."""
-    table, _ = feature_table(_panel(spark, tables_dir), CFG)
-    names = feat.feature_select(table.columns, CFG)
+    names = CFG.feature_columns(feat.populated_measures(_coerced(spark, tables_dir)))
     return spark.createDataFrame([(n, i + 1) for i, n in enumerate(names)], "feature string, position int")
 
 
 def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lag columns of every panel row (rows, not days)."""
-    c = _coerced(spark, tables_dir)
-    out = feat.lag_features(c, CFG, feat.populated_measures(c))
+    c = reuse(_coerced(spark, tables_dir, CFG.lag_measures))
+    found = feat.populated_measures(c)
+    out = windowed(c, lambda rows, w: feat.lag_features(rows, CFG, found, w), CFG, back=max(CFG.lags))
     return out.select("file_name", "line_no", "station_id", "Date", *[x for x in out.columns if "_lag_" in x])
 
 
 def rolling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rolling means over the last rows of every panel row, the row itself included."""
-    c = _coerced(spark, tables_dir)
-    out = feat.rolling_mean(c, CFG, feat.populated_measures(c))
+    c = reuse(_coerced(spark, tables_dir, CFG.rolling_measures))
+    found = feat.populated_measures(c)
+    out = windowed(c, lambda rows, w: feat.rolling_mean(rows, CFG, found, w), CFG, back=max(CFG.windows) - 1)
     return out.select("file_name", "line_no", "station_id", "Date", *[x for x in out.columns if "_roll_" in x])
 
 
 def forecast_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """VN_AQI 1 and 7 rows later in the same station, for every panel row."""
-    return evaluate.forecast_targets(_coerced(spark, tables_dir), CFG)
+    return evaluate.forecast_targets(reuse(_coerced(spark, tables_dir, ("VN_AQI",))), CFG)
 
 
 def temporal_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train / validation / test label of every dated panel row."""
-    return split_rows(_panel(spark, tables_dir), CFG).select("file_name", "line_no", "station_id", "Date", "split")
+    return split_rows(_panel(spark, tables_dir, columns=("Date",)), CFG).select("file_name", "line_no", "station_id", "Date", "split")
 
 
 def series_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validation rows of the station with the most dated rows (ties: smallest id)."""
-    split = split_rows(_panel(spark, tables_dir), CFG)
+    """Validation rows of the station with the most dated rows (ties: smallest id), from a table bucketed by station."""
+    table = f"panel_{uuid.uuid4().hex}"
+    write_series_table(_panel(spark, tables_dir, columns=("Date",)), table, fresh_dir(spark, "series_table"), CFG)
+    split = split_rows(spark.table(table), CFG)
     top = (
         split.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.col("n").desc(), F.col("station_id").asc()).limit(1).collect()
@@ -385,7 +391,7 @@ def validate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed against delivered files: absent, unlisted and count mismatches."""
     members = arch.archive_scan(_archives(spark, tables_dir))
-    return quality.manifest_reconciliation(_entries(spark, tables_dir), _delivered(spark, tables_dir), members)
+    return quality.manifest_reconciliation(_entries(spark, tables_dir), _delivered(spark, tables_dir, ()), members)
 
 
 def duplicate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,7 +406,7 @@ def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def date_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps between consecutive observed days of each station."""
-    return quality.date_gaps(_panel(spark, tables_dir), CFG)
+    return quality.date_gaps(_panel(spark, tables_dir, columns=("Date",)), CFG)
 
 
 def missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -410,12 +416,12 @@ def missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: first and last day and rows per split."""
-    return quality.split_station_coverage(split_rows(_panel(spark, tables_dir), CFG), CFG)
+    return quality.split_station_coverage(split_rows(_panel(spark, tables_dir, columns=("Date",)), CFG), CFG)
 
 
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file, rows that fill days older than days its station had already delivered."""
-    return quality.late_row_report(_panel(spark, tables_dir), _entries(spark, tables_dir), CFG)
+    return quality.late_row_report(_panel(spark, tables_dir, columns=("Date",)), _entries(spark, tables_dir), CFG)
 
 
 # Current readings
@@ -463,7 +469,7 @@ def param_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def persistence_baseline_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of forecasting VN_AQI by the station's previous row, per split."""
-    return evaluate.persistence_baseline_error(_coerced(spark, tables_dir), CFG)
+    return evaluate.persistence_baseline_error(reuse(_coerced(spark, tables_dir, ("VN_AQI",))), CFG)
 
 
 def approx_train_median(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -484,7 +490,7 @@ def approx_feature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_station_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct stations per region, and overall."""
-    return evaluate.approx_station_count(_panel(spark, tables_dir), CFG)
+    return evaluate.approx_station_count(_panel(spark, tables_dir, columns=()), CFG)
 
 
 def walk_forward_refit(spark: SparkSession, tables_dir: str) -> DataFrame:

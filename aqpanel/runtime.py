@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +48,14 @@ def stable_dir(spark: SparkSession, name: str, *parts: str) -> str:
 
 
 def reuse(df: DataFrame) -> DataFrame:
-    """Keep a result that several jobs read; lost blocks are recomputed from lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Write a result that several jobs read to the shared folder, and go on from the written copy.
+
+    Nothing stays cached in the session, so other jobs' plans don't change, and a lost executor costs only
+    the tasks it was running. The files can be deleted once the results built on them are used.
+    """
+    path = fresh_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

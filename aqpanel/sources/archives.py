@@ -8,6 +8,7 @@ input rows with `zipfile` inside `mapInArrow` and emits one row per member; ever
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 
 import pyarrow as pa
@@ -34,6 +35,9 @@ _MEMBER_ARROW = pa.schema([
 # more than one batch of expanded members at a time.
 _FLUSH_BYTES = 64 * 1024 * 1024
 
+# Text of one member that is turned into rows at a time.
+_BLOCK_BYTES = 8 * 1024 * 1024
+
 
 def archive_scan(archives: DataFrame) -> DataFrame:
     """One row per file member of every archive, with its uncompressed text.
@@ -76,6 +80,46 @@ def archive_scan(archives: DataFrame) -> DataFrame:
     return archives.select("archive_id", "archive_name", "content").mapInArrow(expand, MEMBER_SCHEMA)
 
 
+def archive_blocks(archives: DataFrame, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
+    """The text of every CSV member in blocks of about `block_bytes`, each with the member's header line.
+
+    Members are unpacked as a stream and cut at line ends, so a task never holds a whole one. lines_before
+    counts the data lines in a member's earlier blocks; other columns are those of `archive_scan`.
+    """
+    schema = pa.schema([("archive_id", pa.int64()), ("base_name", pa.string()), ("lines_before", pa.int64()), ("content", pa.string())])
+
+    def blocks(member):
+        """(lines before, text) of one open member; the text begins with the header line."""
+        header, rest, before = None, b"", 0
+        while True:
+            data = member.read(block_bytes)
+            cut = (rest + data).rfind(b"\n") + 1 if data else len(rest)
+            whole, rest = (rest + data)[:cut], (rest + data)[cut:]
+            if whole:
+                text = whole.decode("utf-8")
+                if header is None:
+                    header, _, text = text.partition("\n")
+                yield before, f"{header}\n{text}"
+                before += sum(line != "" for line in re.split("\r?\n", text))
+            if not data:
+                return
+
+    def expand(batches):
+        for batch in batches:
+            for archive_id, blob in zip(batch.column("archive_id").to_pylist(), batch.column("content")):
+                with zipfile.ZipFile(io.BytesIO(blob.as_py())) as zf:
+                    for info in zf.infolist():
+                        if info.is_dir() or not info.filename.endswith(".csv"):
+                            continue
+                        name = info.filename.rsplit("/", 1)[-1]
+                        with zf.open(info) as member:
+                            for before, text in blocks(member):
+                                yield pa.RecordBatch.from_pydict(
+                                    {"archive_id": [archive_id], "base_name": [name], "lines_before": [before], "content": [text]}, schema=schema)
+
+    return archives.select("archive_id", "content").mapInArrow(expand, "archive_id bigint, base_name string, lines_before bigint, content string")
+
+
 def is_csv_member() -> F.Column:
     return F.col("base_name").endswith(".csv")
 
@@ -108,7 +152,7 @@ def member_layout(members: DataFrame) -> DataFrame:
 
 
 def member_rows(members: DataFrame) -> DataFrame:
-    """Data lines of CSV members as text columns named by each member's own header.
+    """Data lines of CSV members, whole or in blocks, as text columns named by each member's own header.
 
     Columns are matched by name, so members that order their columns differently or lack a
     column line up; a column a member lacks is NULL. `line_no` is the 1-based position of the
@@ -118,20 +162,21 @@ def member_rows(members: DataFrame) -> DataFrame:
     # Lines, and the position of each wanted column in the header, are found once per member;
     # each data line is split once.
     lines = members.where(is_csv_member()).select(
-        F.col("base_name").alias("file_name"), "archive_id", _lines(F.col("content")).alias("_lines")
+        F.col("base_name").alias("file_name"), "archive_id", _lines(F.col("content")).alias("_lines"),
+        (F.col("lines_before") if "lines_before" in members.columns else F.lit(0)).alias("_before")
     )
     header = F.split(F.element_at("_lines", 1), ",")
     per_member = lines.select(
-        "file_name", "archive_id",
+        "file_name", "archive_id", "_before",
         *[F.array_position(header, n).cast("int").alias(f"_i{k}") for k, n in enumerate(names)],
         _data_lines(F.col("_lines")).alias("_data"),
     )
     idx = [f"_i{k}" for k in range(len(names))]
-    exploded = per_member.select("file_name", "archive_id", *idx, F.posexplode("_data").alias("_pos", "_line"))
+    exploded = per_member.select("file_name", "archive_id", "_before", *idx, F.posexplode("_data").alias("_pos", "_line"))
     split_lines = exploded.select(
-        "file_name", "archive_id", *idx, "_pos", F.split(F.col("_line"), ",").alias("_f")
+        "file_name", "archive_id", "_before", *idx, "_pos", F.split(F.col("_line"), ",").alias("_f")
     )
-    out = [F.col("file_name"), (F.col("_pos") + 1).cast("int").alias("line_no"), F.col("archive_id")]
+    out = [F.col("file_name"), (F.col("_before") + F.col("_pos") + 1).cast("int").alias("line_no"), F.col("archive_id")]
     for k, n in enumerate(names):
         i = F.col(f"_i{k}")
         out.append(F.when(i > 0, F.try_element_at(F.col("_f"), i)).alias(n))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aqpanel.config import MEASURES, RAW_COLUMN
 from aqpanel.functions.text import coerce_numeric, parse_dayfirst, series_id_from_name
 from aqpanel.runtime import join_lookup
-from aqpanel.sources.archives import archive_scan, member_rows
+from aqpanel.sources.archives import archive_blocks, member_rows
 from aqpanel.sources.manifests import latest_listing, listed_entries
 
 TEXT_COLUMNS = ("Date",) + MEASURES
@@ -32,8 +32,8 @@ def union_by_name(*tables: DataFrame) -> DataFrame:
     return out
 
 
-def delivered_rows(readings_raw: DataFrame, archives: DataFrame | None = None) -> DataFrame:
-    """Every data line delivered, once per (file_name, line_no), values as text.
+def delivered_rows(readings_raw: DataFrame, archives: DataFrame | None = None, columns=TEXT_COLUMNS) -> DataFrame:
+    """Every data line delivered, once per (file_name, line_no), with the text of `columns`.
 
     Rows with the same (file_name, line_no) are copies of one line (a re-delivered file repeats
     its lines exactly), so dropping exact duplicates leaves one row per key. Grouping on all
@@ -43,8 +43,8 @@ def delivered_rows(readings_raw: DataFrame, archives: DataFrame | None = None) -
     """
     parts = [csv_rows(readings_raw)]
     if archives is not None:
-        parts.append(member_rows(archive_scan(archives)).drop("archive_id"))
-    return union_by_name(*parts).distinct()
+        parts.append(member_rows(archive_blocks(archives)))
+    return union_by_name(*[p.select("file_name", "line_no", *[f"`{c}`" for c in columns]) for p in parts]).distinct()
 
 
 def attach_metadata(rows: DataFrame, listing: DataFrame) -> DataFrame:
@@ -56,11 +56,13 @@ def attach_metadata(rows: DataFrame, listing: DataFrame) -> DataFrame:
     return join_lookup(rows, listing.select("file_name", "region"), "file_name", "inner")
 
 
-def load_panel(manifests: DataFrame, readings_raw: DataFrame, archives: DataFrame | None = None) -> DataFrame:
+def load_panel(manifests: DataFrame, readings_raw: DataFrame, archives: DataFrame | None = None,
+               columns=TEXT_COLUMNS) -> DataFrame:
     """The panel: one row per delivered data line of a listed file, with parsed dates.
 
     Columns: file_name, line_no, Date (date; NULL when blank or invalid), the six measures as
-    text, region and station_id. Measures are not coerced yet; see `coerce_measures`.
+    text, region and station_id. Measures are not coerced yet; see `coerce_measures`. With `columns`, only
+    those of the date and the measures are read, and copies are told by them alone.
 
     Copies are dropped before the panel is partitioned by station: the de-duplication combines
     copies inside each map task before its exchange, so a file delivered many times never
@@ -68,12 +70,11 @@ def load_panel(manifests: DataFrame, readings_raw: DataFrame, archives: DataFram
     rows once more, by station.
     """
     listing = latest_listing(listed_entries(manifests))
-    rows = attach_metadata(delivered_rows(readings_raw, archives), listing)
+    rows = attach_metadata(delivered_rows(readings_raw, archives, columns), listing)
     return rows.select(
         "file_name",
         "line_no",
-        parse_dayfirst("Date").alias("Date"),
-        *MEASURES,
+        *[parse_dayfirst(c).alias(c) if c == "Date" else F.col(f"`{c}`") for c in TEXT_COLUMNS if c in columns],
         "region",
         series_id_from_name("file_name").alias("station_id"),
     )

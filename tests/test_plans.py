@@ -6,10 +6,14 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
 from aqpanel.operators.features import add_features, feature_select
 from aqpanel.operators.impute import fill_both_ways
+from aqpanel.operators.order import series_window
 from aqpanel.operators.split import temporal_split
 from aqpanel.plans import catalog
+from aqpanel.sinks.series_table import write_series_table
 from aqpanel.sources.readings import coerce_measures, load_panel
 from aqpanel.tables import read_table
 
@@ -44,10 +48,46 @@ def test_all_windows_share_one_station_exchange(spark, data_dir):
 
 
 def test_no_python_besides_archive_expansion(spark, data_dir):
-    plan = _plan(catalog.preprocess(spark, f"{data_dir}/sf0.001"))
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    plan = _plan(catalog.load_panel(spark, f"{data_dir}/sf0.001"))
     assert plan.count("MapInArrow") >= 1
-    assert "MapInPandas" not in plan
+    assert not any(x in plan for x in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"))
+    plan = _plan(catalog.preprocess(spark, f"{data_dir}/sf0.001"))
+    assert not any(x in plan for x in ("EvalPython", "MapInPandas", "MapInArrow"))
+
+
+def test_nothing_stays_cached(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    before = _tree(_plan(catalog.load_panel(spark, tables)))
+    for query in (catalog.preprocess, catalog.validate_readings, catalog.walk_forward_refit, catalog.forecast_model_fit):
+        assert query(spark, tables).count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert re.sub(r"#\d+", "", _tree(_plan(catalog.load_panel(spark, tables)))) == re.sub(r"#\d+", "", before)
+
+
+def test_queries_read_only_the_columns_they_use(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    dated = "ReadSchema: struct<file_name:string,line_no:int,obs_date:string>"
+    for query in (catalog.date_gaps, catalog.temporal_split, catalog.calendar_parts, catalog.cyclical_encode):
+        assert dated in _plan(query(spark, tables))
+    for query in (catalog.distinct_series, catalog.attach_metadata):
+        assert "ReadSchema: struct<file_name:string,line_no:int>" in _plan(query(spark, tables))
+
+
+def test_one_station_is_read_from_one_bucket(spark, data_dir, scratch_dir):
+    panel = catalog.load_panel(spark, f"{data_dir}/sf0.001")
+    write_series_table(panel, "bucketed_panel", f"{scratch_dir}/panel", buckets=16)
+    try:
+        saved = spark.table("bucketed_panel")
+        assert saved.count() == panel.count()
+        station = saved.first()["station_id"]
+        spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")  # the plan names buckets only then
+        assert "SelectedBucketsCount: 1 out of 16" in _plan(saved.where(F.col("station_id") == station))
+        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+        assert saved.where(F.col("station_id") == station).count() == panel.where(F.col("station_id") == station).count()
+        assert "Exchange" not in _tree(_plan(saved.withColumn("n", F.row_number().over(series_window()))))
+    finally:
+        spark.sql("DROP TABLE bucketed_panel")
 
 
 def test_scans_prune_columns_and_push_filters(spark, data_dir):

@@ -193,3 +193,29 @@ def test_csv_partitioned_by_split_only(spark, scratch_dir):
         .select(*rows.columns)
     )
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in rows.collect()], digits=20)
+
+
+def test_any_text_reads_back_from_csv(spark, scratch_dir):
+    texts = ["a\nb", "a\r\nb", "\\n", "\\", "\\\\n\n", 'say "x", y\\', '"', "", " edge ", None, ",", "\\\"\n"]
+    rows = spark.createDataFrame(
+        [("train", f"S{i % 2}", dt.date(2024, 1, 1) + dt.timedelta(days=i), "f", i, t) for i, t in enumerate(texts)],
+        "split string, station_id string, Date date, file_name string, line_no int, region string")
+    write_partitioned_csv(rows, f"{scratch_dir}/texts")
+    back = read_partitioned_csv(spark, f"{scratch_dir}/texts", rows.schema)
+    assert {r.line_no: r.region for r in back.collect()} == dict(enumerate(texts))
+
+
+def test_a_large_station_is_written_by_several_tasks_in_date_order(spark, scratch_dir):
+    day = F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int"))
+    rows = spark.range(8000).select(F.lit("train").alias("split"), F.when(F.col("id") % 100 == 0, F.concat(F.lit("S"), "id")).otherwise("hot").alias("station_id"),
+                                    day.alias("Date"), F.lit("f").alias("file_name"), F.col("id").cast("int").alias("line_no"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_partitioned_csv(rows, f"{scratch_dir}/hot")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folder = f"{scratch_dir}/hot/split=train/series=hot"
+    files = sorted(f for f in os.listdir(folder) if f.endswith(".csv"))
+    assert len(files) >= 6
+    days = [line.split(",")[1] for f in files for line in open(os.path.join(folder, f)).read().splitlines()[1:]]
+    assert len(days) == 7920 and days == sorted(days)
