@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from aqpanel.llm.words import _BASE, _WRAP, mix
 
-LETTER, NUMBER, SPACE, OTHER = range(4)
+LETTER, NUMBER, SPACE, OTHER, UNSEEN = range(5)
 # Code points with Unicode's White_Space property.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -27,11 +27,21 @@ SLOTS = 1 << 20
 REMEMBERED = 1 << 20
 
 
-def character_classes() -> np.ndarray:
-    kinds = {"L": LETTER, "N": NUMBER}
-    out = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)), np.uint8, sys.maxunicode + 1)
-    out[WHITE_SPACE] = SPACE
-    return out
+class CharacterKinds:
+    """The kind of each character, looked up once for every character that occurs."""
+
+    def __init__(self):
+        self.kinds = np.full(sys.maxunicode + 1, UNSEEN, np.uint8)
+        self.kinds[WHITE_SPACE] = SPACE
+
+    def of(self, chars: np.ndarray) -> np.ndarray:
+        found = self.kinds[chars]
+        unseen = found == UNSEEN
+        if unseen.any():
+            for code in np.unique(chars[unseen]).tolist():
+                self.kinds[code] = {"L": LETTER, "N": NUMBER}.get(unicodedata.category(chr(code))[0], OTHER)
+            found = self.kinds[chars]
+        return found
 
 
 def piece_starts(chars: np.ndarray, kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -71,7 +81,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.kinds = character_classes()
+        self.kinds = CharacterKinds()
         self.up, self.down = np.ones(1, np.uint64), np.ones(1, np.uint64)
         self._forget()
 
@@ -113,7 +123,7 @@ class Encoder:
             size = len(self.up)
             self.up = np.concatenate([self.up, self.up * np.uint64(pow(_BASE, size, _WRAP))])
             self.down = np.concatenate([self.down, self.down * np.uint64(pow(_BASE, -size, _WRAP))])
-        starts = piece_starts(chars, self.kinds[chars], offsets)
+        starts = piece_starts(chars, self.kinds.of(chars), offsets)
         ends = np.append(starts[1:], len(chars))
         sums = np.zeros(len(chars) + 1, np.uint64)
         np.cumsum(mix(chars.astype(np.uint64) + np.uint64(1)) * self.up[:len(chars)], out=sums[1:])
