@@ -424,6 +424,11 @@ def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_row_report(_panel(spark, tables_dir, columns=("Date",)), _entries(spark, tables_dir), CFG)
 
 
+def station_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings far from their station's rolling median, for review before training."""
+    return quality.station_outliers(reuse(_coerced(spark, tables_dir)), window=7, factor=8.0, cfg=CFG)
+
+
 # Current readings
 
 
@@ -518,6 +523,15 @@ def next_reading_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def forecast_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The linear forecast of the next VN_AQI against repeating the current one, per split and station."""
+    target, own = lead_name("VN_AQI", 1), lead_name("VN_AQI", 0)
+    p = _prepared(spark, tables_dir, targets=(target, own))
+    rows = reuse(p.rows)
+    coef = evaluate.least_squares(rows.where((F.col("split") == "train") & F.col(f"`{target}`").isNotNull()), p.features, target)
+    return evaluate.forecast_evaluation(rows, coef, p.features, target, own, CFG)
+
+
 def forecast_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear forecasts of VN_AQI 1 and 7 rows ahead, fitted on train and scored on every split.
 
