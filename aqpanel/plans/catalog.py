@@ -32,7 +32,7 @@ from aqpanel.operators.scale import scaler_fit as fit_scaler
 from aqpanel.operators.scale import scaler_transform as scale_columns
 from aqpanel.operators.split import series_filter as select_series
 from aqpanel.operators.split import temporal_split as split_rows
-from aqpanel.plans import current, evaluate, quality
+from aqpanel.plans import air_quality, current, evaluate, quality
 from aqpanel.plans.prepare import apply_saved_params as apply_params
 from aqpanel.plans.prepare import feature_table, preprocess as prepare
 from aqpanel.plans.prepare import split_feature_stats as feature_stats
@@ -463,6 +463,21 @@ def monthly_region_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.monthly_region_report(_current(spark, tables_dir), man.latest_listing(_entries(spark, tables_dir)))
 
 
+def pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spell of days with a VN_AQI above 100, per station."""
+    return air_quality.pollution_episodes(_current(spark, tables_dir), limit=100)
+
+
+def reading_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each station-day with the time it was valid, for backtests that see only what was known."""
+    return air_quality.reading_history(_file_days(spark, tables_dir, _manifests(spark, tables_dir)))
+
+
+def regional_background(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region's median of the day and the station's distance from it, for every current reading."""
+    return air_quality.regional_background(_current(spark, tables_dir), man.latest_listing(_entries(spark, tables_dir)))
+
+
 # Evaluation
 
 

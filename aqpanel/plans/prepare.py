@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aqpanel.config import CALENDAR_COLUMNS, CYCLICAL_COLUMNS, DEFAULT_CONFIG, MEASURES, PanelConfig
 from aqpanel.operators.features import add_features, feature_select, populated_measures
 from aqpanel.operators.impute import impute_splits
-from aqpanel.operators.order import series_window
+from aqpanel.operators.segments import windowed
 from aqpanel.operators.scale import normalize_splits, scaler_transform
 from aqpanel.operators.split import temporal_split
 from aqpanel.runtime import reuse
@@ -61,10 +61,9 @@ def preprocess(panel: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, targets=())
     """
     table, _ = feature_table(panel, cfg)
     if targets:
-        w = series_window(cfg)
-        table = table.withColumns({
-            t: F.lead(F.col(f"`{t.rsplit('_lead_', 1)[0]}`"), int(t.rsplit("_lead_", 1)[1])).over(w) for t in targets
-        })
+        leads = {t: (t.rsplit("_lead_", 1)[0], int(t.rsplit("_lead_", 1)[1])) for t in targets}
+        build = lambda rows, w: rows.withColumns({t: F.lead(F.col(f"`{m}`"), n).over(w) for t, (m, n) in leads.items()})
+        table = windowed(table, build, cfg, ahead=max(n for _, n in leads.values()))
     split = temporal_split(table, cfg)
     features = feature_select([c for c in split.columns if c not in targets], cfg)
     imputed, medians = impute_splits(split, features, cfg)
