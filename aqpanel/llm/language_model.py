@@ -1,8 +1,10 @@
 """Scoring texts with a log-bilinear neural language model and with unigram counts.
 
-The model predicts a word's unit from the units of the two words before it. Frequent words are
-units of their own; all others are in classes by their last letters, and within a class a word has its
-smoothed share of the counts. Embeddings are trained with noise-contrastive estimation: every task
+The model works in two steps. It first predicts a word's unit from the units of the two words before it:
+the most frequent words are units of their own, all others are in classes by their last letters. The word
+within its class is then predicted from the nearest of the two that has its own unit. Each word that tasks
+hold has its own embedding for that; rarer ones have their smoothed share of the class's counts. So the number of
+words told apart by context grows with the corpus, up to HELD_WORDS. The embeddings of units are trained with noise-contrastive estimation: every task
 learns from its own part of the corpus, and the parts' parameters are averaged, weighted by words.
 As the two context words add up in the exponent, one matrix product normalises all contexts at once.
 """
@@ -27,7 +29,12 @@ NOISE = 64
 BATCH = 8192
 ROUNDS = 2
 RATE = 0.15
-# Words whose counts every task holds; the counts of others are joined.
+# Newton steps for words' embeddings, and the weight, in occurrences, that pulls these towards zero.
+WORD_STEPS = 4
+WORD_PRIOR = 4.0
+# Words times contexts whose probabilities are held at once.
+BLOCK_CELLS = 1 << 20
+# Words whose counts and embeddings every task holds; the counts of others are joined.
 HELD_WORDS = 1 << 18
 # Unigram counts are smoothed by so much.
 SMOOTHING = 0.1
@@ -64,21 +71,22 @@ class Vocabulary:
 
     words: np.ndarray
     counts: np.ndarray
+    classes: np.ndarray
     units: np.ndarray
     class_sizes: np.ndarray
     unit_counts: np.ndarray
 
     def sequence(self, reader: TextReader, block: Block):
-        """Per token, ends included: unit and count (-1 if not held); also its text, hash and place in it."""
+        """Per token, ends included: its unit, its place among the held words (-1 if not held), its text and its hash."""
         hashes, own = reader.words(block), word_classes(block)
         unique, inverse = np.unique(hashes, return_inverse=True)
         at = np.minimum(np.searchsorted(self.words, unique), len(self.words) - 1)
         held = self.words[at] == unique
-        counts, units = np.where(held, self.counts[at], -1)[inverse], np.where(held, self.units[at], -1)[inverse]
+        places, units = np.where(held, at, -1)[inverse], np.where(held, self.units[at], -1)[inverse]
         units = np.where(units < 0, UNITS - CLASSES + own, units)
         ends, end = block.firsts[1:], np.searchsorted(self.words, END)
         text = np.insert(block.word_rows(), ends, np.arange(len(block)))
-        return np.insert(units, ends, 0), np.insert(counts, ends, self.counts[end]), text, np.insert(hashes, ends, END)
+        return np.insert(units, ends, 0), np.insert(places, ends, end), text, np.insert(hashes, ends, END)
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
@@ -91,7 +99,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
             break
     held = counts.where((F.col("n") >= least) | (F.col("word") == END)).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
     if END not in set(held["word"]):
-        held.loc[len(held)] = [END, 0, 0]
+        held.loc[len(held)] = {"word": END, "class": 0, "n": 0}
     units = np.full(len(held), -1)
     units[np.flatnonzero(held["word"] != END)[:UNITS - CLASSES - 1]] = np.arange(1, UNITS - CLASSES)[:len(held) - 1]
     units[held["word"] == END] = 0
@@ -105,10 +113,10 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     unit_counts[units[own]] = n[own]
     unit_counts[-CLASSES:] = sizes[0]
     order = np.argsort(words)
-    return Vocabulary(words[order], n[order], units[order], np.log10(sizes[0] + SMOOTHING * (sizes[1] + 1)), unit_counts)
+    return Vocabulary(words[order], n[order], held["class"].to_numpy(np.int64)[order], units[order], np.log10(sizes[0] + SMOOTHING * (sizes[1] + 1)), unit_counts)
 
 
-def contexts(units: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def contexts_of(units: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The units one and two places before each token; before a text stand ends."""
     one, two = np.zeros_like(units), np.zeros_like(units)
     one[1:] = np.where(text[1:] == text[:-1], units[:-1], 0)
@@ -177,7 +185,7 @@ def trained(docs: DataFrame, known: Vocabulary) -> np.ndarray:
                 for block in reader.blocks(batch.column(0)):
                     trainer = trainer or Trainer(start.value, vocabulary_.value.unit_counts, TaskContext.get().partitionId())
                     units, _, text, _ = vocabulary_.value.sequence(reader, block)
-                    one, two = contexts(units, text)
+                    one, two = contexts_of(units, text)
                     order = trainer.rng.permutation(len(units))
                     for part in np.array_split(order, len(order) // BATCH + 1):
                         trainer.step(one[part], two[part], units[part])
@@ -205,6 +213,93 @@ def unit_tables(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return near.astype(np.float32), far.astype(np.float32), norm.astype(np.float32)
 
 
+def nearest_known(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """The unit before each token, or the one before that if only it belongs to a single word."""
+    return np.where((one >= UNITS - CLASSES) & (two < UNITS - CLASSES), two, one)
+
+
+@dataclass
+class WithinClasses:
+    """base[w] + contexts[u] @ vectors[w] - norms[class of w, u] is the natural log-probability of w among its class's held words."""
+
+    contexts: np.ndarray
+    base: np.ndarray
+    vectors: np.ndarray
+    norms: np.ndarray
+
+
+def fit_class(pairs: pa.Table, contexts: np.ndarray) -> pa.Table:
+    """Embeddings of one class's words by noise-contrastive estimation, from how often each follows which unit.
+
+    The units' vectors are given, and noise words are not drawn: each counts by its share. So every word's loss is
+    convex, and a few Newton steps lead to its minimum.
+    """
+    pair, times = pairs["pair"].to_numpy(), pairs["n"].to_numpy().astype(np.float32)
+    order = np.argsort(pair)
+    pair, times = pair[order], times[order]
+    words, firsts, target = np.unique(pair // UNITS, return_index=True, return_inverse=True)
+    before, counts = pair % UNITS, np.bincount(target, times)
+    share, seen = (counts + SMOOTHING) / (counts + SMOOTHING).sum(), np.bincount(before, times, UNITS)
+    middle = seen @ contexts / seen.sum()
+    # One scale for all directions: those in which units differ most, such as their language, are learned first.
+    scale = np.sqrt(WIDTH / max(1e-6, seen @ ((contexts - middle) ** 2).sum(axis=1) / seen.sum()))
+    # The last direction is the same for all units: how frequent the word is.
+    near = np.column_stack([(contexts - middle) * scale, np.ones(UNITS)]).astype(np.float32)
+    width = WIDTH + 1
+    vectors, expected = np.zeros((len(words), width), np.float32), (NOISE * share).astype(np.float32)[:, None]
+    # A block of contexts at a time, so that large classes need no more memory.
+    blocks = np.array_split(np.flatnonzero(seen), max(1, len(words) * UNITS // BLOCK_CELLS))
+    squares = (near[:, :, None] * near[:, None, :]).reshape(UNITS, -1)
+    for _ in range(WORD_STEPS):
+        true = times / (1 + np.exp(np.minimum((near[before] * vectors[target]).sum(axis=1), 30)) / NOISE)
+        gradient = np.add.reduceat(near[before] * true[:, None], firsts, axis=0) - WORD_PRIOR * vectors
+        bend = np.tile((WORD_PRIOR * np.eye(width, dtype=np.float32)).ravel(), (len(words), 1))
+        for part in blocks:
+            false = expected * seen[part].astype(np.float32) / (1 + NOISE * np.exp(np.minimum(-vectors @ near[part].T, 30)))
+            gradient -= false @ near[part]
+            bend += false @ squares[part]
+        step = np.linalg.solve(bend.reshape(-1, width, width), gradient[:, :, None])[:, :, 0]
+        # No step changes a word's log-odds by more than 1.5 in any context.
+        change = np.max([np.abs(step @ near[part].T).max(axis=1) for part in blocks], axis=0)
+        vectors += step * np.minimum(1, 1.5 / np.maximum(change, 1e-6))[:, None].astype(np.float32)
+    base, vectors = np.log(share) + vectors[:, -1], vectors[:, :-1] * np.float32(scale)
+    base -= vectors @ middle
+    norms = [np.log(np.exp(part @ vectors.T + base).sum(axis=1)) for part in np.array_split(contexts, max(1, len(words) * UNITS // BLOCK_CELLS))]
+    return pa.table({"class": pairs["class"][:1], "words": [words], "base": [base], "vectors": [vectors.ravel().astype(float)], "norms": [np.concatenate(norms).astype(float)]})
+
+
+def within_classes(docs: DataFrame, known: Vocabulary, flat: np.ndarray) -> WithinClasses:
+    """Learns every held word's embedding, one task for each class.
+
+    The pairs of words and units before them are counted over all texts first. There are at most
+    HELD_WORDS * UNITS different ones, so what a class's task gets does not grow with the corpus without end.
+    """
+    p = unpacked(flat)
+    contexts, vocabulary_ = (p["inputs"] @ p["near"]).astype(np.float32), docs.sparkSession.sparkContext.broadcast(known)
+
+    def count(batches):
+        reader, known = TextReader(lower=True), vocabulary_.value
+        for batch in batches:
+            pairs = [np.zeros(0, np.int64)]
+            for block in reader.blocks(batch.column(0)):
+                units, places, text, _ = known.sequence(reader, block)
+                classed = (units >= UNITS - CLASSES) & (places >= 0)
+                pairs.append(places[classed] * UNITS + nearest_known(*contexts_of(units, text))[classed])
+            pair, n = np.unique(np.concatenate(pairs), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(known.classes[pair // UNITS]), pa.array(pair), pa.array(n)], names=["class", "pair", "n"])
+
+    pairs = docs.select("text").mapInArrow(count, "class long, pair long, n long").groupBy("class", "pair").agg(F.sum("n").alias("n"))
+    fitted = pairs.groupBy("class").applyInArrow(
+        lambda table: fit_class(table, contexts), "class long, words array<long>, base array<double>, vectors array<double>, norms array<double>")
+    model = WithinClasses(contexts, np.zeros(len(known.words), np.float32), np.zeros((len(known.words), WIDTH), np.float32), np.zeros((CLASSES, UNITS), np.float32))
+    for batch in fitted.toArrow().to_batches():
+        for i, kind in enumerate(batch["class"].to_pylist()):
+            base, vectors, norms = (batch[name][i].values.to_numpy() for name in ("base", "vectors", "norms"))
+            words = batch["words"][i].values.to_numpy()
+            model.base[words], model.vectors[words], model.norms[kind] = base, vectors.reshape(-1, WIDTH), norms
+    return model
+
+
 SCORES = "row long, doc_id long, n_tokens long, n_known long, counted double, base double, score double, others array<long>"
 
 
@@ -222,24 +317,32 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = stored(word_counts(training), "word_counts")
     tokens, distinct = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     known = vocabulary(counts)
-    tables = unit_tables(trained(training, known))
+    flat = trained(training, known)
+    tables, within = unit_tables(flat), within_classes(training, known, flat)
     context = docs.sparkSession.sparkContext
-    shared, base_size = context.broadcast((known, tables)), float(np.log10(tokens + SMOOTHING * (distinct + 1)))
+    shared, base_size = context.broadcast((known, tables, within)), float(np.log10(tokens + SMOOTHING * (distinct + 1)))
 
     def score(batches):
-        known, (near, far, norm) = shared.value
+        known, (near, far, norm), within = shared.value
         reader, row = TextReader(lower=True), TaskContext.get().partitionId() << 40
+        own_class = known.units < 0
+        # Log10 share of each class that its held words have together.
+        held_share = np.log10(np.maximum(np.bincount(known.classes[own_class], known.counts[own_class] + SMOOTHING, CLASSES), SMOOTHING)) - known.class_sizes
         for batch in batches:
             ids = batch.column("doc_id").cast(pa.int64())
             for block in reader.blocks(batch.column("text")):
                 n = len(block)
-                units, held, text, hashes = known.sequence(reader, block)
-                one, two = contexts(units, text)
+                units, places, text, hashes = known.sequence(reader, block)
+                held = np.where(places >= 0, known.counts[places], -1)
+                one, two = contexts_of(units, text)
                 model = (near[one, units] + far[two, units] - norm[one, two]) / np.log(10)
                 share = np.where(held >= 0, np.log10(np.maximum(held, 0) + SMOOTHING), 0)
-                classed = units >= UNITS - CLASSES
-                model = model + np.where(classed, share - known.class_sizes[np.maximum(units - (UNITS - CLASSES), 0)], 0)
-                size, other = np.bincount(text, minlength=n), held < 0
+                classed, other = units >= UNITS - CLASSES, held < 0
+                model[other] -= known.class_sizes[units[other] - (UNITS - CLASSES)]
+                word, kind, before = places[classed & ~other], units[classed & ~other] - (UNITS - CLASSES), nearest_known(one, two)[classed & ~other]
+                chosen = within.base[word] + (within.contexts[before] * within.vectors[word]).sum(axis=1) - within.norms[kind, before]
+                model[classed & ~other] += held_share[kind] + chosen / np.log(10)
+                size = np.bincount(text, minlength=n)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(row, row + n)), ids.slice(block.first, n), pa.array(size), pa.array(np.bincount(text[held > 0], minlength=n)),
                     pa.array(np.bincount(text, share, n)), pa.array(-base_size * size), pa.array(np.bincount(text, model, n)),
