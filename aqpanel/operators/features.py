@@ -73,9 +73,11 @@ def rolling_mean(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, populated=Non
     })
 
 
-def add_features(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, populated=None) -> DataFrame:
+def add_features(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, populated=None, leads: dict | None = None) -> DataFrame:
     """Calendar parts, cyclical encodings, lags and rolling means, in the output column order.
 
+    `leads` maps names of further columns to (measure, n): the measure's value n rows later.
+
     Series longer than `cfg.hot_series_rows` are windowed in date segments with halo rows, so
     no single task has to hold a whole oversized series; the result is the same.
     """
@@ -83,13 +85,17 @@ def add_features(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, populated=Non
 
     df = add_calendar(df, cfg)
     seg_df, n_hot = segments.assign_segments(df, cfg, cfg.hot_series_rows)
+    leads = leads or {}
+
+    def build(rows, w):
+        ahead = {name: F.lead(F.col(f"`{m}`"), n).over(w) for name, (m, n) in leads.items()}
+        return rolling_mean(lag_features(rows, cfg, populated, w), cfg, populated, w).withColumns(ahead)
+
     if n_hot == 0:
-        return rolling_mean(lag_features(df, cfg, populated), cfg, populated)
+        return build(seg_df.drop(segments.SEGMENT), series_window(cfg))
     back = max([n for n in cfg.lags if n > 0] + [w - 1 for w in cfg.windows] + [0])
-    ahead = max([-n for n in cfg.lags if n < 0] + [0])
-    w = segments.segment_window(cfg)
-    halo = segments.with_halo(seg_df, back, ahead, cfg)
-    return segments.drop_halo(rolling_mean(lag_features(halo, cfg, populated, w), cfg, populated, w))
+    ahead = max([-n for n in cfg.lags if n < 0] + [n for _, n in leads.values()] + [0])
+    return segments.drop_halo(build(segments.with_halo(seg_df, back, ahead, cfg), segments.segment_window(cfg)))
 
 
 def feature_select(columns, cfg: PanelConfig = DEFAULT_CONFIG) -> list[str]:

@@ -1,8 +1,8 @@
 """Filling missing feature values: forward fill per series and split, backward fill on train,
 then the training median.
 
-Both fills are running `last(ignorenulls)` windows, the backward one over the reversed order, so
-each is linear in the series length and all features share one sort per direction.
+The forward fill is a running `last(ignorenulls)` window, and what it leaves empty takes the first value
+of the same window's rows, so both are linear in the series length and all features share one sort.
 """
 
 from __future__ import annotations
@@ -23,6 +23,12 @@ def _running_last(col: str, w) -> F.Column:
     )
 
 
+def _first(col: str, w) -> F.Column:
+    return F.first(F.col(f"`{col}`"), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+
+
 def forward_fill(df: DataFrame, features, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Carry the last value forward, without limit, inside one series and one split.
 
@@ -51,28 +57,24 @@ def backward_fill(df: DataFrame, features, cfg: PanelConfig = DEFAULT_CONFIG,
 
 
 def fill_both_ways(df: DataFrame, features, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Forward fill in every split, then backward fill in train, in one pass per direction.
+    """Forward fill in every split, then backward fill in train, in one pass over the rows in order.
 
     After a forward fill only a series' leading gap is still missing, and the next value after
-    it is the same before and after the forward fill, so both fills read the original column.
+    it is the first one that the series has in that split, so the rows need no second order.
     Rows of a series cut into segments (see operators.segments) fill inside their segment and
     take the value carried from neighbouring segments of the same split where that is empty.
     """
     is_train = F.col(cfg.split_col) == F.lit("train")
     if SEGMENT not in df.columns:
-        wf = series_window(cfg, cfg.split_col)
-        wb = series_window(cfg, cfg.split_col, descending=True)
-        return df.withColumns({
-            c: F.coalesce(_running_last(c, wf), F.when(is_train, _running_last(c, wb))) for c in features
-        })
-    wf = segment_window(cfg, cfg.split_col)
-    wb = segment_window(cfg, cfg.split_col, descending=True)
+        w = series_window(cfg, cfg.split_col)
+        return df.withColumns({c: F.coalesce(_running_last(c, w), F.when(is_train, _first(c, w))) for c in features})
+    w = segment_window(cfg, cfg.split_col)
     carries = segment_carries(df, features, cfg, extra_keys=(cfg.split_col,))
     joined = join_lookup(df, carries, [cfg.key, cfg.split_col, SEGMENT], "left")
     filled = joined.withColumns({
         c: F.coalesce(
-            _running_last(c, wf), F.col(f"_pre{i}"),
-            F.when(is_train, F.coalesce(_running_last(c, wb), F.col(f"_post{i}"))),
+            _running_last(c, w), F.col(f"_pre{i}"),
+            F.when(is_train, F.coalesce(_first(c, w), F.col(f"_post{i}"))),
         )
         for i, c in enumerate(features)
     })

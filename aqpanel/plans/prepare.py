@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from aqpanel.config import CALENDAR_COLUMNS, CYCLICAL_COLUMNS, DEFAULT_CONFIG, MEASURES, PanelConfig
 from aqpanel.operators.features import add_features, feature_select, populated_measures
 from aqpanel.operators.impute import impute_splits
-from aqpanel.operators.segments import windowed
 from aqpanel.operators.scale import normalize_splits, scaler_transform
 from aqpanel.operators.split import temporal_split
 from aqpanel.runtime import reuse
@@ -41,7 +40,7 @@ def output_columns(df: DataFrame, features, cfg: PanelConfig = DEFAULT_CONFIG) -
     return head + [c for c in cfg.tiebreak if c in df.columns and c not in head]
 
 
-def feature_table(panel: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG):
+def feature_table(panel: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, leads: dict | None = None):
     """Coerced panel with calendar, lag and rolling features, over all rows, dated or not.
 
     Returns (table, populated measures). Features come before the split: the first rows of a
@@ -50,7 +49,7 @@ def feature_table(panel: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG):
     # Kept for the features: the count of populated measures is the job that loads the panel once.
     coerced = reuse(coerce_measures(panel, cfg.measures))
     populated = populated_measures(coerced, cfg.measures)
-    return add_features(coerced, cfg, populated), populated
+    return add_features(coerced, cfg, populated, leads), populated
 
 
 def preprocess(panel: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, targets=()) -> Prepared:
@@ -59,11 +58,8 @@ def preprocess(panel: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, targets=())
     `targets` names lead columns (`<measure>_lead_<n>`) to add in the same window pass as the
     features; they are kept unimputed and unscaled after the other output columns.
     """
-    table, _ = feature_table(panel, cfg)
-    if targets:
-        leads = {t: (t.rsplit("_lead_", 1)[0], int(t.rsplit("_lead_", 1)[1])) for t in targets}
-        build = lambda rows, w: rows.withColumns({t: F.lead(F.col(f"`{m}`"), n).over(w) for t, (m, n) in leads.items()})
-        table = windowed(table, build, cfg, ahead=max(n for _, n in leads.values()))
+    leads = {t: (t.rsplit("_lead_", 1)[0], int(t.rsplit("_lead_", 1)[1])) for t in targets}
+    table, _ = feature_table(panel, cfg, leads)
     split = temporal_split(table, cfg)
     features = feature_select([c for c in split.columns if c not in targets], cfg)
     imputed, medians = impute_splits(split, features, cfg)

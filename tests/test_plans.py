@@ -6,6 +6,7 @@ import contextlib
 import io
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from aqpanel.operators.features import add_features, feature_select
@@ -13,6 +14,7 @@ from aqpanel.operators.impute import fill_both_ways
 from aqpanel.operators.order import series_window
 from aqpanel.operators.split import temporal_split
 from aqpanel.plans import catalog
+from aqpanel.runtime import ROWS_PER_TASK, spread
 from aqpanel.sinks.series_table import write_series_table
 from aqpanel.sources.readings import coerce_measures, load_panel
 from aqpanel.tables import read_table
@@ -38,15 +40,29 @@ def _filled(spark, tables):
 
 def test_all_windows_share_one_station_exchange(spark, data_dir):
     tree = _tree(_plan(_filled(spark, f"{data_dir}/sf0.001")))
-    # Exchanges: copies combined then de-duplicated, the small listing aggregate, and one
+    # Exchanges: lines brought together to drop copies, the small listing aggregate, and one
     # station exchange that every window reuses.
     assert tree.count("Exchange") - tree.count("BroadcastExchange") == 3
     assert tree.count("HashAggregate") >= 2
-    assert tree.count("Window") == 3
+    # One window for the features and one for both fills: each needs its own order of the rows.
+    assert tree.count("Window") == 2
     plan = _plan(_filled(spark, f"{data_dir}/sf0.001"))
     assert re.search(r"hashpartitioning\(station_id#\d+", plan)
 
 
+@pytest.mark.parametrize("query, later", [("correction_audit", 0), ("late_row_report", 2), ("daily_series", 0), ("reading_history", 0)])
+def test_reports_on_station_days_shuffle_the_rows_once(spark, data_dir, query, later):
+    tree = _tree(_plan(getattr(catalog, query)(spark, f"{data_dir}/sf0.001")))
+    # Besides the rows, only the two small tables of listed files are shuffled, and only those are broadcast.
+    # Late rows, once found, are counted per file.
+    assert tree.count("Exchange") - tree.count("BroadcastExchange") == 3 + later
+    assert tree.count("BroadcastExchange") == 2
+
+
+def test_tasks_follow_the_number_of_rows(spark):
+    assert spread(spark.range(10), 100 * ROWS_PER_TASK, "id").rdd.getNumPartitions() == 100
+
+
 def test_no_python_besides_archive_expansion(spark, data_dir):
     plan = _plan(catalog.load_panel(spark, f"{data_dir}/sf0.001"))
     assert plan.count("MapInArrow") >= 1
