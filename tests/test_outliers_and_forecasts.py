@@ -13,6 +13,7 @@ import pytest
 
 from aqpanel.config import DEFAULT_CONFIG, MEASURES
 from aqpanel.plans import catalog
+from aqpanel.plans.evaluate import latest_forecasts
 from aqpanel.plans.quality import station_outliers
 
 
@@ -55,3 +56,11 @@ def test_naive_errors_equal_plain_differences(spark, data_dir):
         assert r.naive_rmse == pytest.approx(math.sqrt(sum(x * x for x in e) / len(e)))
         assert r.skill is None if r.naive_rmse == 0 else r.skill == pytest.approx(1 - r.model_rmse / r.naive_rmse)
     assert got["train", None].skill > 0  # a least-squares fit can't lose to the naive forecast on its own rows
+
+
+def test_latest_forecasts_need_only_the_prepared_rows(spark):
+    day = dt.date(2025, 5, 1)
+    rows = [("A", day, "a_1.csv", 1, 2.0, 40.0), ("A", day + dt.timedelta(1), "a_1.csv", 2, 3.0, None), ("B", day, "b_1.csv", 1, None, 7.0)]
+    prepared = spark.createDataFrame(rows, "station_id string, Date date, file_name string, line_no int, x double, own double")
+    got = {tuple(r) for r in latest_forecasts(prepared, {"intercept": 1.0, "x": 10.0}, ["x"], "own").collect()}
+    assert got == {("A", day + dt.timedelta(1), None, 31.0), ("B", day, 7.0, 1.0)}
