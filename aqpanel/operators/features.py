@@ -73,6 +73,12 @@ def rolling_mean(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, populated=Non
     })
 
 
+def series_features(rows: DataFrame, window, cfg: PanelConfig = DEFAULT_CONFIG, populated=None, leads: dict | None = None) -> DataFrame:
+    """Lags, rolling means and leads of `rows` over one window; see `add_features`."""
+    ahead = {name: F.lead(F.col(f"`{m}`"), n).over(window) for name, (m, n) in (leads or {}).items()}
+    return rolling_mean(lag_features(rows, cfg, populated, window), cfg, populated, window).withColumns(ahead)
+
+
 def add_features(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, populated=None, leads: dict | None = None) -> DataFrame:
     """Calendar parts, cyclical encodings, lags and rolling means, in the output column order.
 
@@ -88,8 +94,7 @@ def add_features(df: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, populated=Non
     leads = leads or {}
 
     def build(rows, w):
-        ahead = {name: F.lead(F.col(f"`{m}`"), n).over(w) for name, (m, n) in leads.items()}
-        return rolling_mean(lag_features(rows, cfg, populated, w), cfg, populated, w).withColumns(ahead)
+        return series_features(rows, w, cfg, populated, leads)
 
     if n_hot == 0:
         return build(seg_df.drop(segments.SEGMENT), series_window(cfg))

@@ -14,7 +14,7 @@ from aqpanel.config import DEFAULT_CONFIG, PanelConfig
 from aqpanel.operators.order import series_window
 from aqpanel.operators.segments import SEGMENT, segment_carries, segment_window
 from aqpanel.runtime import join_lookup
-from aqpanel.operators.quantiles import exact_medians, unpivot
+from aqpanel.operators.quantiles import column_medians
 
 
 def _running_last(col: str, w) -> F.Column:
@@ -87,16 +87,8 @@ def train_median(filled: DataFrame, features, cfg: PanelConfig = DEFAULT_CONFIG)
     Filled values and repeated rows count each time. A feature without values has n 0 and NULL.
     """
     train = filled.where(F.col(cfg.split_col) == F.lit("train"))
-    medians = exact_medians(unpivot(train, features), ["feature"])
-    return _one_row_per_feature(filled.sparkSession, features, medians, ["n", "median"])
-
-
-def _one_row_per_feature(spark, features, found: DataFrame, cols) -> DataFrame:
-    names = spark.createDataFrame([(f, i + 1) for i, f in enumerate(features)], "feature string, _ord int")
-    out = names.join(F.broadcast(found), "feature", "left")
-    if "n" in cols:
-        out = out.withColumn("n", F.coalesce(F.col("n"), F.lit(0).cast("bigint")))
-    return out.orderBy("_ord").select("feature", *cols)
+    found = column_medians(train, features)
+    return filled.sparkSession.createDataFrame([(f, *found[f]) for f in features], "feature string, n bigint, median double").coalesce(1)
 
 
 def constant_fill(df: DataFrame, values: dict) -> DataFrame:

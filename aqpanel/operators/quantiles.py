@@ -7,8 +7,8 @@ selects the middle ranks by narrowing a value range through bucket counts (see `
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +19,8 @@ SKETCH_ACCURACY = 10_000
 # distinct values are ranked instead of narrowed again.
 BUCKETS = 4096
 BRACKET_ROW_LIMIT = 2_000_000
+# Buckets per column and pass, as a power of two, when the columns of wide rows are counted.
+RANK_BITS = 12
 
 
 def unpivot(df: DataFrame, columns, keep=(), name: str = "feature", value: str = "value") -> DataFrame:
@@ -31,6 +33,82 @@ def unpivot(df: DataFrame, columns, keep=(), name: str = "feature", value: str =
     )
 
 
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 in the order of the doubles, NaN last; 0.0 and -0.0 are one."""
+    bits = (values + 0.0).view(np.uint64)
+    return np.where(bits >> np.uint64(63), ~bits, bits | np.uint64(1 << 63))
+
+
+def _double(rank: int) -> float:
+    bits = rank ^ (1 << 63) if rank >> 63 else rank ^ ((1 << 64) - 1)
+    return float(np.array([bits], np.uint64).view(np.float64)[0])
+
+
+def _bucket_counts(df: DataFrame, ranges: dict[str, tuple[int, int]]):
+    """Per column and bucket of its range of ranks: the number of values, the lowest and the highest rank."""
+    names, bits = list(ranges), RANK_BITS
+
+    def count(batches):
+        held = {}
+        for batch in batches:
+            for i, name in enumerate(names):
+                low, high = ranges[name]
+                ranks = np.sort(_ranks(batch.column(i).drop_null().to_numpy(zero_copy_only=False)))
+                ranks = ranks[np.searchsorted(ranks, np.uint64(low)):np.searchsorted(ranks, np.uint64(high), "right")]
+                if not len(ranks):
+                    continue
+                buckets = (ranks - np.uint64(low)) >> np.uint64(max(0, (high - low).bit_length() - bits))
+                first = np.flatnonzero(np.diff(buckets, prepend=buckets[:1] + np.uint64(1)))
+                last = np.append(first[1:], len(ranks)) - 1
+                n, least, most = held.setdefault(i, (np.zeros(1 << bits, np.int64), np.full(1 << bits, (1 << 64) - 1, np.uint64), np.zeros(1 << bits, np.uint64)))
+                at = buckets[first].astype(np.int64)
+                n[at] += last - first + 1
+                least[at] = np.minimum(least[at], ranks[first])
+                most[at] = np.maximum(most[at], ranks[last])
+        for i, (n, least, most) in held.items():
+            at = np.flatnonzero(n)
+            # Signed numbers in the same order: Spark has no others.
+            signed = [(x[at] ^ np.uint64(1 << 63)).view(np.int64) for x in (least, most)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), i, np.int32)), pa.array(at), pa.array(n[at]), *map(pa.array, signed)],
+                                             names=["i", "bucket", "n", "least", "most"])
+
+    counts = df.select(*[F.col(f"`{c}`").cast("double") for c in names]).mapInArrow(count, "i int, bucket long, n long, least long, most long")
+    found = {name: [] for name in names}
+    for r in counts.groupBy("i", "bucket").agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most")).orderBy("i", "bucket").collect():
+        found[names[r["i"]]].append((r["n"], r["least"] + (1 << 63), r["most"] + (1 << 63)))
+    return found
+
+
+def column_medians(df: DataFrame, columns) -> dict[str, tuple[int, float | None]]:
+    """(n, exact median) of each column's values; n is 0 and the median None if it has none.
+
+    Every pass counts a column's values in up to 2^RANK_BITS buckets and goes on with the bucket that holds
+    the middle, until that is a single value. Six passes do for any doubles, two or three for most; a
+    pass reads only the columns that are left, and returns counts alone.
+    """
+    ranges, state, out = {c: (0, (1 << 64) - 1) for c in columns}, {}, {}
+    while ranges:
+        for c, buckets in _bucket_counts(df, ranges).items():
+            n, below = state.get(c) or (sum(b[0] for b in buckets), 0)
+            if not n:
+                out[c] = (0, None)
+                continue
+            middle, start = [], below
+            for size, least, most in buckets:
+                middle += [(start, least, most) for rank in {(n + 1) // 2, n // 2 + 1} if start < rank <= start + size]
+                start += size
+            (before, least, most), (_, second, _) = middle[0], middle[-1]
+            if len({m[0] for m in middle}) > 1:
+                # The middle ranks are neighbours: the last value of one bucket, the first of the next.
+                out[c] = (n, (_double(most) + _double(second)) / 2.0)
+            elif least == most:
+                out[c] = (n, _double(least))
+            else:
+                state[c], ranges[c] = (n, before), (least, most)
+        ranges = {c: r for c, r in ranges.items() if c not in out}
+    return out
+
+
 def exact_medians(long_df: DataFrame, group_cols, value: str = "value", weight: str | None = None) -> DataFrame:
     """Exact median per group: the middle value, or the mean of the two middle values.
 

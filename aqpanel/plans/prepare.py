@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqpanel.config import CALENDAR_COLUMNS, CYCLICAL_COLUMNS, DEFAULT_CONFIG, MEASURES, PanelConfig
-from aqpanel.operators.features import add_features, feature_select, populated_measures
+from aqpanel.operators.features import add_calendar, add_features, feature_select, populated_measures, series_features
 from aqpanel.operators.impute import impute_splits
+from aqpanel.operators.order import series_window
 from aqpanel.operators.scale import normalize_splits, scaler_transform
 from aqpanel.operators.split import temporal_split
 from aqpanel.runtime import reuse
-from aqpanel.sources.readings import coerce_measures
+from aqpanel.sources.readings import StationPanel, coerce_measures
 
 
 @dataclass
@@ -40,19 +41,21 @@ def output_columns(df: DataFrame, features, cfg: PanelConfig = DEFAULT_CONFIG) -
     return head + [c for c in cfg.tiebreak if c in df.columns and c not in head]
 
 
-def feature_table(panel: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, leads: dict | None = None):
+def feature_table(panel: DataFrame | StationPanel, cfg: PanelConfig = DEFAULT_CONFIG, leads: dict | None = None):
     """Coerced panel with calendar, lag and rolling features, over all rows, dated or not.
 
     Returns (table, populated measures). Features come before the split: the first rows of a
     split look back into the previous one, exactly as a model will see them.
     """
+    if isinstance(panel, StationPanel):
+        return series_features(add_calendar(panel.rows, cfg), series_window(cfg), cfg, panel.populated, leads), panel.populated
     # Kept for the features: the count of populated measures is the job that loads the panel once.
     coerced = reuse(coerce_measures(panel, cfg.measures))
     populated = populated_measures(coerced, cfg.measures)
     return add_features(coerced, cfg, populated, leads), populated
 
 
-def preprocess(panel: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, targets=()) -> Prepared:
+def preprocess(panel: DataFrame | StationPanel, cfg: PanelConfig = DEFAULT_CONFIG, targets=()) -> Prepared:
     """Full preparation of a loaded panel, fitting medians and the scaler on the train split.
 
     `targets` names lead columns (`<measure>_lead_<n>`) to add in the same window pass as the
@@ -67,7 +70,7 @@ def preprocess(panel: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, targets=())
     return Prepared(scaled.select(*output_columns(scaled, features, cfg), *targets), medians, scaler, features)
 
 
-def apply_saved_params(panel: DataFrame, params: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+def apply_saved_params(panel: DataFrame | StationPanel, params: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Prepare a panel with saved medians and scaler instead of fitting them.
 
     `params` has the layout of a saved parameter table: feature, mean, scale and median (NULL

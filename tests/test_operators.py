@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -242,3 +243,17 @@ def test_weighted_exact_median(spark):
                                "g string, value double, cnt bigint")
     got = {r["g"]: (r["n"], r["median"]) for r in exact_medians(df, ["g"], weight="cnt").collect()}
     assert got == {"a": (6, 6.0), "b": (4, 5.0)}
+
+
+def test_column_medians_of_any_doubles(spark):
+    from aqpanel.operators.quantiles import column_medians
+
+    inf = float("inf")
+    columns = {"even": [3.0, -1.5, 1e300, 2.0], "odd": [5e-324, 0.0, -0.0, 1.0, 1e-323], "same": [7.0, 7.0], "none": [None],
+               "below": [-inf, -2.0, -3.0], "near": [0.1, 0.1 + 2e-17, 0.30000000000000004, 0.3], "ends": [inf, 1.0, inf, 2.0, inf]}
+    rows = [tuple(v[i] if i < len(v) else None for v in columns.values()) for i in range(5)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)).repartition(3)
+    got = column_medians(df, list(columns))
+    for c, values in columns.items():
+        known = [v for v in values if v is not None]
+        assert got[c] == (len(known), statistics.median(known) if known else None), c

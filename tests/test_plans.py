@@ -50,6 +50,12 @@ def test_all_windows_share_one_station_exchange(spark, data_dir):
     assert re.search(r"hashpartitioning\(station_id#\d+", plan)
 
 
+def test_prepared_rows_are_shuffled_once_by_station(spark, data_dir):
+    tree = _tree(_plan(catalog.backward_fill(spark, f"{data_dir}/sf0.001")))
+    # Copies are dropped, features added and gaps filled where a station's lines meet.
+    assert tree.count("Exchange") - tree.count("BroadcastExchange") == 1
+
+
 @pytest.mark.parametrize("query, later", [("correction_audit", 0), ("late_row_report", 2), ("daily_series", 0), ("reading_history", 0)])
 def test_reports_on_station_days_shuffle_the_rows_once(spark, data_dir, query, later):
     tree = _tree(_plan(getattr(catalog, query)(spark, f"{data_dir}/sf0.001")))

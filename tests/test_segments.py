@@ -72,3 +72,15 @@ def test_segmented_walk_forward_matches_whole_series(spark, data_dir, max_rows):
     cut_cfg = dataclasses.replace(DEFAULT_CONFIG, hot_series_rows=max_rows)
     got = [x.asDict() for x in walk_forward_refit(table, names, WALK_FORWARD_CUTOFFS, cut_cfg).collect()]
     assert_keyed_close(got, want, ["cutoff", "feature"], tol=1e-12)
+
+
+@pytest.mark.parametrize("max_rows", [DEFAULT_CONFIG.hot_series_rows, 40])
+def test_panel_by_station_is_prepared_like_any_panel(spark, data_dir, max_rows):
+    from aqpanel.sources.readings import StationPanel, station_panel
+
+    m, r, a = (read_table(spark, f"{data_dir}/odd", n) for n in ("manifests", "readings_raw", "archives"))
+    panel = station_panel(m, r.union(r), a, dataclasses.replace(DEFAULT_CONFIG, hot_series_rows=max_rows))
+    # A station with too many lines for one task is not gathered in one.
+    assert isinstance(panel, StationPanel) == (max_rows > 40)
+    want = [row.asDict() for row in preprocess(load_panel(m, r, a)).rows.collect()]
+    assert_keyed_close([row.asDict() for row in preprocess(panel).rows.collect()], want, ["file_name", "line_no"], tol=1e-12)
