@@ -92,6 +92,19 @@ def test_refresh_rewrites_only_changed_partitions(spark, scratch_dir):
             assert os.path.exists(f) and os.path.getmtime(f) == mtime
 
 
+def test_compressed_output_is_refreshed_and_read_back(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "out")
+    old = _rows(spark)
+    new = old.withColumn("x", F.when(F.col("split") == "test", 9.0).otherwise(F.col("x")))
+    write_partitioned_csv(old, path, compression="gzip")
+    changed = refresh_changed_partitions(new, path, compression="gzip")
+    assert [tuple(r) for r in changed.collect()] == [("test", "S2", 1)]
+    back = read_partitioned_csv(spark, path, new.schema)
+    assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in new.collect()], digits=20)
+    files = [f for _, _, names in os.walk(path) for f in names if f.startswith("part-")]
+    assert files and all(f.endswith(".csv.gz") for f in files)
+
+
 def test_changed_partitions_ignore_row_order(spark):
     a = _rows(spark)
     assert changed_partitions(a, a.orderBy(F.rand(3))).count() == 0
