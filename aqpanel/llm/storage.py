@@ -10,6 +10,8 @@ from aqpanel.tables import read_table
 DOCUMENTS = "documents"
 # Size of the batches of texts handed to a Python worker.
 BATCH_BYTES = "4m"
+# Texts that are read from a Parquet file at a time.
+READ_ROWS = "512"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -28,11 +30,12 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand rows to Python in batches of BATCH_BYTES from now on, unless the session has a limit of its own.
+    """Read READ_ROWS rows at a time from now on, and hand them to Python in batches of BATCH_BYTES.
 
-    Spark's default of 10,000 rows suits numbers; so many whole texts are held several times over, by
-    the executor and by each of its Python workers.
+    Limits that the session has of its own stay. Spark's defaults of 4096 and 10,000 rows suit numbers; so many
+    whole texts are held several times over, by the executor and by each of its Python workers.
     """
-    key = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if not spark.conf.get(key, None):
-        spark.conf.set(key, BATCH_BYTES)
+    limits = {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES, "spark.sql.parquet.columnarReaderBatchSize": READ_ROWS}
+    for key, limit in limits.items():
+        if not spark.conf.get(key, None):
+            spark.conf.set(key, limit)

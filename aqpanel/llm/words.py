@@ -12,7 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+# Bytes of text that are split at a time: numbers made of them take 50 times as much memory.
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _WRAP = 1 << 64
 
