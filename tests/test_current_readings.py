@@ -7,7 +7,10 @@ import math
 
 import pytest
 
+from aqpanel import runtime
+from aqpanel.config import RAW_COLUMN
 from aqpanel.plans import catalog, current
+from aqpanel.sources.readings import arrived_lines
 from tests import brute
 from tests.compare import assert_keyed_close
 
@@ -94,3 +97,15 @@ def test_next_reading_forecast(spark, data_dir):
     want = [{"station_id": r["station_id"], "last_date": r["Date"],
              "forecast": coef["intercept"] + sum(coef[n] * r[n] for n in names if not math.isnan(r[n]))} for r in last.to_dict("records")]
     assert_keyed_close(rows_of(catalog.next_reading_forecast(spark, tables)), want, "station_id", tol=1e-6)
+
+
+def test_lines_meet_a_large_listing_once(spark, monkeypatch):
+    monkeypatch.setattr(runtime.join_lookup, "__defaults__", ("inner", 0))
+    body = '{"0": {"file_name": "AX_Aro_Frey1_1.csv", "region": "south"}}'
+    manifests = spark.createDataFrame([(1, dt.datetime(2025, 1, 2), body), (2, dt.datetime(2025, 1, 1), body)], "manifest_id long, delivered_at timestamp, body string")
+    columns = {c: "5" for c in RAW_COLUMN.values()} | {RAW_COLUMN["Date"]: "03/01/2025"}
+    lines = [{"file_name": f, "line_no": 1, **columns} for f in ("AX_Aro_Frey1_1.csv", "AX_Aro_Frey1_2.csv")]
+    readings = spark.createDataFrame(lines, ", ".join(["file_name string", "line_no int", *[f"{c} string" for c in columns]]))
+    days = current.file_days(arrived_lines(manifests, readings))
+    assert [(r.file_name, r.arrived, r.reading.CO) for r in days.collect()] == [("AX_Aro_Frey1_1.csv", dt.datetime(2025, 1, 1), 5.0)]
+    assert days._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
