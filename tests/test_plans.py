@@ -59,10 +59,11 @@ def test_prepared_rows_are_shuffled_once_by_station(spark, data_dir):
 @pytest.mark.parametrize("query, later", [("correction_audit", 0), ("late_row_report", 2), ("daily_series", 0), ("reading_history", 0)])
 def test_reports_on_station_days_shuffle_the_rows_once(spark, data_dir, query, later):
     tree = _tree(_plan(getattr(catalog, query)(spark, f"{data_dir}/sf0.001")))
-    # Besides the rows, only the two small tables of listed files are shuffled, and only those are broadcast.
-    # Late rows, once found, are counted per file.
-    assert tree.count("Exchange") - tree.count("BroadcastExchange") == 3 + later
-    assert tree.count("BroadcastExchange") == 2
+    # Besides the rows, only the small tables of listed files are shuffled, and only those are broadcast. Readings
+    # need just one such table: it has the times of arrival too. Late rows, once found, are counted per file.
+    files = 1 if query in ("daily_series", "reading_history") else 2
+    assert tree.count("Exchange") - tree.count("BroadcastExchange") == 1 + files + later
+    assert tree.count("BroadcastExchange") == files
 
 
 def test_tasks_follow_the_number_of_rows(spark):
